@@ -1,0 +1 @@
+SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
