@@ -1,7 +1,9 @@
-"""The profile store: one cell per (row_key, family, day), kept as Parquet partitioned by day.
+"""The profile store: one cell per (row_key, family, day), kept as Parquet.
 
-An upsert replaces the cells it writes and keeps every other cell, like a put into a
-wide-column store: users absent from the new batch and other days stay unchanged.
+Cells are partitioned by day and by a hash bucket of the row key. An upsert replaces the
+cells it writes and keeps every other cell, like a put into a wide-column store: users
+absent from the new batch and other days stay unchanged. Only the (day, bucket) partitions
+that receive new cells are rewritten.
 """
 
 from __future__ import annotations
@@ -11,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.session import ensure_checkpoint_dir
+from adlens.sinks.keyed_table import BUCKET_COL, bucket_of
 
-STORE_SCHEMA = "row_key string, family string, value string, day int"
+STORE_SCHEMA = f"row_key string, family string, value string, day int, {BUCKET_COL} int"
 STORE_COLUMNS = ["row_key", "family", "day", "value"]
 CELL_KEY = ["row_key", "family", "day"]
+STORE_BUCKETS = 32
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
@@ -24,29 +28,32 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _bucketed(df: DataFrame) -> DataFrame:
+    return df.select(*STORE_COLUMNS).withColumn(BUCKET_COL, bucket_of(["row_key"], STORE_BUCKETS))
+
+
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    (df.select("row_key", "family", "value", "day").write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    (df.select("row_key", "family", "value", "day", BUCKET_COL).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", BUCKET_COL).parquet(path))
 
 
 def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:
     """Write ``cells`` into the store at ``path`` and return the store after the write.
 
-    When the store does not exist it is created, from ``initial`` rows when given. Only the day
-    partitions touched by ``cells`` are rewritten: their old cells minus the replaced ones,
-    plus the new cells. That merge is checkpointed before the overwrite, since it reads the
-    files being replaced. Running the same upsert again leaves the store unchanged.
+    When the store does not exist it is created, from ``initial`` rows when given. The touched
+    partitions' old cells minus the replaced ones, plus the new cells, are checkpointed (the
+    merge reads the files it replaces) and written with dynamic partition overwrite. Running
+    the same upsert again leaves the store unchanged.
     """
     ensure_checkpoint_dir(spark)
-    store = read_store(spark, path)
-    if store is None:
-        seed = initial.select(*STORE_COLUMNS) if initial is not None else cells.select(*STORE_COLUMNS).limit(0)
-        _write(seed, path, "errorifexists")
-        store = read_store(spark, path)
-    new = cells.select(*STORE_COLUMNS)
-    touched_days = new.select("day").distinct()
-    old_same_days = store.join(touched_days, "day", "left_semi")
-    kept = old_same_days.join(new.select(*CELL_KEY), CELL_KEY, "left_anti")
-    merged = kept.select(*STORE_COLUMNS).unionByName(new).checkpoint(eager=True)
+    if read_store(spark, path) is None:
+        seed = initial if initial is not None else cells.limit(0)
+        _write(_bucketed(seed), path, "errorifexists")
+    store = spark.read.schema(STORE_SCHEMA).parquet(path)
+    new = _bucketed(cells)
+    touched = new.select("day", BUCKET_COL).distinct()
+    old = store.join(touched, ["day", BUCKET_COL], "left_semi")
+    kept = old.join(new.select(*CELL_KEY), CELL_KEY, "left_anti")
+    merged = kept.select(*STORE_COLUMNS, BUCKET_COL).unionByName(new).checkpoint(eager=True)
     _write(merged, path, "overwrite")
     return read_store(spark, path)
