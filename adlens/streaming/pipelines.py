@@ -151,8 +151,9 @@ def user_profiles_stream(log_stream: DataFrame, app_dict: DataFrame, stops: Data
 def hourly_funnel_stream(log_stream: DataFrame, app_dict: DataFrame, out_path: str, checkpoint: str,
                          lateness: str = "2 hours", default: str = "unknown") -> DataFrame:
     """Core funnel measures per app name and event-time hour, emitted once an hour is closed:
-    when the watermark (latest event time minus ``lateness``) passes its end. Rows arriving
-    after their hour closed, and rows without a valid event time, are not counted."""
+    when the watermark (latest event time seen minus ``lateness``) passes its end. Rows within
+    the lateness limit always count; later rows may be dropped, and the hour's state is
+    released once it closes. Rows without a valid event time are not counted."""
     ts = F.try_to_timestamp(F.col("requestdate"), F.lit("yyyy-MM-dd HH:mm:ss"))
     named = app_name_backfill(log_stream.withColumn("event_time", ts), app_dict, default)
     agg = (named.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
