@@ -12,40 +12,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_PATTERN = "^[+-]?[0-9]+$"
-_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
-DOUBLE_PATTERN = "^[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$"
+# Characters up to U+0020 that may surround a double.
+_EDGE = "[\\x00-\\x20]*"
+DOUBLE_PATTERN = ("^" + _EDGE + "[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))"
+                  + _EDGE + "$")
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# Each check is one regular expression plus one cast, so the 85 typed columns of a line stay
+# small enough for whole-stage code generation. The pattern admits exactly the accepted forms;
+# the cast then yields the value (null for an int beyond 32 bits).
 
 
 def int_is_valid(text: Column) -> Column:
-    digits = F.regexp_replace(text, "^\\+", "")
-    as_dec = digits.try_cast("decimal(38,0)")
-    return text.isNotNull() & text.rlike(INT_PATTERN) & as_dec.isNotNull() & as_dec.between(INT_MIN, INT_MAX)
+    return F.coalesce(text.rlike(INT_PATTERN) & text.try_cast("int").isNotNull(), F.lit(False))
 
 
 def parse_int(text: Column) -> Column:
     """The int value of ``text``, or 0 when it is not a valid 32-bit int."""
-    return F.when(int_is_valid(text), F.regexp_replace(text, "^\\+", "").try_cast("int")).otherwise(F.lit(0))
-
-
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _EDGE_CONTROL, "")
+    return F.coalesce(F.when(text.rlike(INT_PATTERN), text.try_cast("int")), F.lit(0))
 
 
 def double_is_valid(text: Column) -> Column:
-    return text.isNotNull() & _trimmed(text).rlike(DOUBLE_PATTERN)
+    return F.coalesce(text.rlike(DOUBLE_PATTERN), F.lit(False))
 
 
 def parse_double(text: Column) -> Column:
     """The double value of ``text``, or 0.0 when it is not a valid double."""
-    t = _trimmed(text)
-    unsigned = F.regexp_replace(t, "^[+-]", "")
-    negative = t.startswith("-")
-    numeral = F.regexp_replace(t, "[fFdD]$", "")
-    value = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(unsigned == "Infinity", F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(numeral.try_cast("double"))
-    )
-    return F.when(double_is_valid(text), value).otherwise(F.lit(0.0))
+    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double")).otherwise(F.lit(0.0))
