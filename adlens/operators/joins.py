@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task; larger ones take a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A lookup is shipped to every task only when it has at most this many rows and its rows,
+# written as JSON, take at most this many bytes; a larger one takes a shuffle join.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows.
+def lookup_size(small: DataFrame, max_rows: int) -> tuple[int, int]:
+    """(rows, bytes) of at most ``max_rows + 1`` rows of ``small``, bytes measured as JSON text."""
+    probe = small.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*small.columns)))), F.lit(0)).alias("b"),
+    ).first()
+    return int(probe["n"]), int(probe["b"])
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast when both its row count and its byte size are within bounds.
 
     The check reads at most ``max_rows + 1`` rows, so a lookup that turned out large costs
     little to test and falls back to a shuffle join (where adaptive execution can still split
     skewed partitions).
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    n, size = lookup_size(small, max_rows)
+    return F.broadcast(small) if n <= max_rows and size <= max_bytes else small

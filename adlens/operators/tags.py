@@ -165,6 +165,8 @@ def event_tags(log: DataFrame, app_dict: DataFrame, stops: DataFrame, area_tags_
         k = app_name_backfill(k, app_dict, APP_TAG_DEFAULT, out_col="_tag_appname")
         arrays.append(_with_stop_key(app_tags("_tag_appname")))
         arrays.append(keyword_candidates())
+    if not arrays:
+        arrays = [F.array().cast("array<struct<tag:string,weight:int,stop_key:string>>")]
     rows = k.select(F.col("_key").alias("user_id"), F.inline(F.concat(*arrays)))
     if builtin:
         s = bounded_broadcast(stops.select(F.col("word").alias("_stop")))

@@ -139,3 +139,24 @@ def test_app_dictionary_layouts(spark):
     assert d["app0"] == "dict0b" and d["app17"] == "dict17" and "app18" not in d and "appS" not in d
     rev = {r.appid: r.appname for r in app_dict_from_lines(df, id_pos=4, name_pos=1, keep_trailing=True).collect()}
     assert rev["dict3"] == "app3" and rev[""] == "appS"
+
+
+def test_event_tags_without_taggers_is_empty(spark):
+    log = log_df(spark, [{"imei": "u1"}])
+    empty_dict = spark.createDataFrame([], "appid string, appname string")
+    stops = spark.createDataFrame([], "word string")
+    out = tags.event_tags(log, empty_dict, stops, None, builtin=False)
+    assert out.columns == ["user_id", "tag", "weight"] and out.count() == 0
+    custom = tags.event_tags(log, empty_dict, stops, None, builtin=False,
+                             extra_taggers=[lambda: F.array(tags.tag(F.lit("X")))])
+    assert [(r.tag, r.weight) for r in custom.collect()] == [("X", 1)]
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from adlens.operators.joins import bounded_broadcast, lookup_size
+    small = spark.createDataFrame([("a", "xyz"), ("b", None)], "k string, v string")
+    n, size = lookup_size(small, 10)
+    assert n == 2 and size == len('{"k":"a","v":"xyz"}') + len('{"k":"b"}')
+    assert bounded_broadcast(small) is not small
+    assert bounded_broadcast(small, max_rows=1) is small
+    assert bounded_broadcast(small, max_bytes=size - 1) is small
