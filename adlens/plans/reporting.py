@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adlens.operators import measures, reports
 from adlens.operators.lookups import app_dict_from_lines
 from adlens.session import work_path
-from adlens.sinks.writers import materialize, write_report_text, write_single_json_file
+from adlens.sinks.writers import (jdbc_append, materialize, read_partitioned_json, write_json, write_report_text,
+                                  write_single_json_file)
 from adlens.sources.tables import read_log, read_table
 
 LOG_VIEW = "log"
@@ -41,6 +42,13 @@ def kpi_region_subtotals_legacy(spark: SparkSession, base: str) -> DataFrame:
     return reports.kpi_region_with_subtotals_legacy(read_log(spark, base))
 
 
+def kpi_city_report(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel report per province and city under the core rules, written as
+    ``(province,city),m1,...,m9`` text lines."""
+    return _report_with_text(reports.kpi_by_region(read_log(spark, base)), "kpi_city", "tuple_key",
+                             ["provincename", "cityname"])
+
+
 def kpi_carrier_report(spark: SparkSession, base: str) -> DataFrame:
     return _report_with_text(reports.kpi_by_carrier(read_log(spark, base)), "kpi_carrier", "tuple_list", ["ispname"])
 
@@ -88,7 +96,6 @@ def region_event_counts(spark: SparkSession, base: str, jdbc_url: str | None = N
     read_log(spark, base).createOrReplaceTempView(LOG_VIEW)
     counts = spark.sql(REGION_COUNTS_SQL)
     if jdbc_url:
-        from adlens.sinks.writers import jdbc_append
         jdbc_append(counts, jdbc_url, jdbc_table, jdbc_properties)
     return counts
 
@@ -101,6 +108,17 @@ def region_counts_json_file(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("provincename string, cityname string, cn long").json(path)
 
 
+def region_counts_partitioned_json(spark: SparkSession, base: str) -> DataFrame:
+    """The per-province-and-city counts written as JSON lines, one directory per province and
+    city, and read back with the values exactly as written (empty strings and nulls kept apart)."""
+    counts = reports.region_counts(read_log(spark, base))
+    path = work_path(spark, "region_counts_by_region")
+    keys = ["provincename", "cityname"]
+    write_json(counts, path, partition_by=keys)
+    return read_partitioned_json(spark, path, keys, "provincename string, cityname string, cn long, "
+                                                   "part_provincename string, part_cityname string")
+
+
 def log_coordinate_preview(spark: SparkSession, base: str, rows: int = 100) -> DataFrame:
     """SQL over the view ``log``: the coordinate text columns, previewing ``rows`` rows."""
     read_log(spark, base).createOrReplaceTempView(LOG_VIEW)
