@@ -48,11 +48,13 @@ def upsert_keyed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEF
     if existing is None:
         merged = new
     else:
+        # The new rows are used three times: compute them once.
+        new = new.checkpoint(eager=True)
         touched = new.select(BUCKET_COL).distinct()
         old = existing.join(touched, BUCKET_COL, "left_semi")
         new_keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
         cond = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
-        kept = old.join(new_keys, cond, "left_anti")
-        merged = kept.select(*cols, BUCKET_COL).unionByName(new.select(*cols, BUCKET_COL)).checkpoint(eager=True)
+        kept = old.join(new_keys, cond, "left_anti").select(*cols, BUCKET_COL)
+        merged = kept.checkpoint(eager=True).unionByName(new.select(*cols, BUCKET_COL))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))

@@ -40,9 +40,9 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:
     """Write ``cells`` into the store at ``path`` and return the store after the write.
 
-    When the store does not exist it is created, from ``initial`` rows when given. The touched
-    partitions' old cells minus the replaced ones, plus the new cells, are checkpointed (the
-    merge reads the files it replaces) and written with dynamic partition overwrite. Running
+    When the store does not exist it is created, from ``initial`` rows when given. The new cells
+    and the touched partitions' old cells minus the replaced ones are checkpointed (the merge
+    reads the files it replaces), then written with dynamic partition overwrite. Running
     the same upsert again leaves the store unchanged.
     """
     ensure_checkpoint_dir(spark)
@@ -50,10 +50,12 @@ def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: Data
         seed = initial if initial is not None else cells.limit(0)
         _write(_bucketed(seed), path, "errorifexists")
     store = spark.read.schema(STORE_SCHEMA).parquet(path)
-    new = _bucketed(cells)
+    # The new cells are used three times below; computing them once and keeping them in the
+    # checkpoint folder also makes a retried write read the same cells.
+    new = _bucketed(cells).checkpoint(eager=True)
     touched = new.select("day", BUCKET_COL).distinct()
     old = store.join(touched, ["day", BUCKET_COL], "left_semi")
-    kept = old.join(new.select(*CELL_KEY), CELL_KEY, "left_anti")
-    merged = kept.select(*STORE_COLUMNS, BUCKET_COL).unionByName(new).checkpoint(eager=True)
+    kept = old.join(new.select(*CELL_KEY), CELL_KEY, "left_anti").select(*STORE_COLUMNS, BUCKET_COL)
+    merged = kept.checkpoint(eager=True).unionByName(new)
     _write(merged, path, "overwrite")
     return read_store(spark, path)
