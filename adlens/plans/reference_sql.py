@@ -1,4 +1,5 @@
-"""DuckDB reference SQL for the jobs whose result is exactly specified, one file per job.
+"""DuckDB reference SQL for the jobs whose result is exactly specified: one ``<job>.sql`` file
+beside the job modules for each such job.
 
 Each file reads the input tables as views named after them (``adlog``, ``app_dict_lines``...)
 and states the job's result independently of the Spark code; the tests compare the two.

@@ -139,10 +139,15 @@ def user_profiles_stream(log_stream: DataFrame, app_dict: DataFrame, stops: Data
         upsert_cells(spark, initial_store.limit(0), store_path, initial_store)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, rows_path, ["user_id", "tag"], schema=rows_schema)
-        users = batch.select("user_id").distinct()
-        current = read_keyed(spark, rows_path, rows_schema).join(users, "user_id", "left_semi")
-        upsert_cells(spark, profiles.profile_cells(current, day), store_path)
+        # The batch feeds two writes; keep it rather than run the batch's plan twice.
+        batch.persist()
+        try:
+            upsert_keyed(batch, rows_path, ["user_id", "tag"], schema=rows_schema)
+            users = batch.select("user_id").distinct()
+            current = read_keyed(spark, rows_path, rows_schema).join(users, "user_id", "left_semi")
+            upsert_cells(spark, profiles.profile_cells(current, day), store_path)
+        finally:
+            batch.unpersist()
 
     _run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return read_store(spark, store_path)
