@@ -56,5 +56,5 @@ def upsert_keyed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEF
         cond = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
         kept = old.join(new_keys, cond, "left_anti").select(*cols, BUCKET_COL)
         merged = kept.checkpoint(eager=True).unionByName(new.select(*cols, BUCKET_COL))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))

@@ -33,7 +33,10 @@ def _bucketed(df: DataFrame) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
-    (df.select("row_key", "family", "value", "day", BUCKET_COL).write.mode(mode)
+    """Write cells by (day, bucket). Rows are first rebalanced on those columns, so each
+    partition folder gets few files; adaptive execution splits an oversized one."""
+    (df.select("row_key", "family", "value", "day", BUCKET_COL).hint("rebalance", "day", BUCKET_COL)
+     .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", BUCKET_COL).parquet(path))
 
 

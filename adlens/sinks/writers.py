@@ -45,11 +45,13 @@ def write_report_text(df: DataFrame, path: str, layout: str, key_cols: list[str]
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    """Snappy Parquet; by default fails when the path exists."""
-    w = df.write.mode(mode).option("compression", "snappy")
+    """Snappy Parquet; by default fails when the path exists. Partitioned output is first
+    rebalanced on the partition columns, so each folder gets few files."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).option("compression", "snappy") \
+            .partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
 PARTITION_PREFIX = "part_"
@@ -63,7 +65,8 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_
     """
     if partition_by:
         df = df.select("*", *[F.col(c).alias(PARTITION_PREFIX + c) for c in partition_by])
-        df.write.mode(mode).partitionBy(*[PARTITION_PREFIX + c for c in partition_by]).json(path)
+        parts = [PARTITION_PREFIX + c for c in partition_by]
+        df.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts).json(path)
     else:
         df.write.mode(mode).json(path)
 
