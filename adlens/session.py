@@ -61,7 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder, for one job output of this run."""
-    base = spark.conf.get("adlens.work.dir", None)
+    base = spark.conf.get("spark.adlens.workDir", None)
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
         base = base.rstrip("/") + "/adlens-work"
