@@ -84,3 +84,14 @@ def test_profile_cells_decode_to_the_profiles(spark):
     maps = profiles.profile_maps(prof)
     flat = maps.select("user_id", F.explode("tags").alias("tag", "weight"))
     assert spark_rows(flat) == spark_rows(prof)
+
+
+def test_profile_store_job_rerun_leaves_store_unchanged(spark):
+    from adlens.plans import tagging
+    from adlens.sinks.profile_store import read_store
+    tables = os.path.join(data_root(), "odd")
+    path = os.path.join(tempfile.mkdtemp(prefix="adlens-store-"), "store")
+    first = spark_rows(tagging.user_profile_store_job(spark, tables, store_path=path))
+    second = spark_rows(tagging.user_profile_store_job(spark, tables, store_path=path))
+    assert first == second == spark_rows(read_store(spark, path))
+    assert sum(first.values()) > 0
