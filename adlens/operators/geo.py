@@ -19,7 +19,7 @@ from adlens.functions.numbers import parse_double
 from adlens.operators.geocode import business_areas
 from adlens.operators.joins import bounded_broadcast
 
-# The project's bounding box for China: longitude 22..136, latitude 3..53, bounds included.
+# The bounding box taken as China: longitude 22..136, latitude 3..53, bounds included.
 CHINA_BBOX = (22.0, 136.0, 3.0, 53.0)
 GEOHASH_PRECISION = 6
 

@@ -1,7 +1,8 @@
 """The nine funnel measures and the two rule sets that define them.
 
-The project defines the measures twice and the definitions disagree, so both are kept:
-``core`` (the per-row report code) and ``sql`` (the SQL city report). ``sql`` tests the
+Two definitions of the measures are in use and they disagree, so both are kept: ``core``
+(used by the carrier, device, network and app reports) and ``sql`` (used by the city
+subtotal and daily reports). ``sql`` tests the
 carrier id column for bids; that column is a parameter.
 """
 

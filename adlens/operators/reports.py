@@ -42,7 +42,7 @@ def kpi_region_with_subtotals(log: DataFrame, sql_bid_column: str = "ispid") ->
 
 
 def kpi_region_with_subtotals_legacy(log: DataFrame, sql_bid_column: str = "ispid") -> DataFrame:
-    """The original twelve-column form: a subtotal row carries the province's greatest city name
+    """The legacy twelve-column form: a subtotal row carries the province's greatest city name
     under ``provincename`` and the province under ``cityname``."""
     agg = (
         log.groupingSets([["provincename", "cityname"], ["provincename"]], "provincename", "cityname")

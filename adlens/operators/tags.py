@@ -24,7 +24,7 @@ TagArray = Callable[[], Column]
 # Name filled in for an app with a blank name and no dictionary entry ("unknown").
 APP_TAG_DEFAULT = "未知"
 
-# Device tags, matched case-sensitively; spacing and codes are exactly as the project writes them.
+# Device tags, matched case-sensitively; spacing and codes are exactly as the profile consumers expect.
 CLIENT_TAGS = {1: "Android D00010001", 2: "IOS D00010002", 3: "WinPhoneD00010003"}
 CLIENT_OTHER = "其他D00010004"
 NETWORK_TAGS = {"Wifi": "Wifi D00020001", "4G": "4G D00020002", "3G": "3G D00020003", "2G": "2G D00020004"}
