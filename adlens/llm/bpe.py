@@ -171,7 +171,7 @@ class ByteBPE:
         wanted: set[str] = set()
         for chunks in cut:
             wanted.update(chunks[1:])
-        missing = wanted - self.memo.keys()
+        missing = {w for w in wanted if w not in self.memo}
         if len(self.memo) + len(missing) > MEMO_WORDS:
             self.memo, missing = {}, wanted
         spaced = self._chunk_ids([" " + c for c in missing] + [c[0] for c in cut])

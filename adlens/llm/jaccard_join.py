@@ -59,21 +59,37 @@ class Shingles:
         words = (text or "").split()
         if len(self.memo) > MEMO_WORDS:
             self.memo = {}
-        self.memo.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) - self.memo.keys())
+        self.memo.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in self.memo)
         hashes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
         n = max(len(hashes) - SHINGLE_WORDS + 1, min(len(hashes), 1))
         out = np.zeros(n, np.uint64)
         for i in range(min(SHINGLE_WORDS, len(hashes))):
-            out = mixed(out + np.uint64(i + 1) + hashes[i: i + n])
-        return np.unique(out)
+            out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i: i + n]
+        return np.unique(mixed(out))
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of 64 hash functions."""
-    least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 8192):
-        np.minimum(least, (SEEDS[:, None] * shingles[None, i: i + 8192]).min(axis=1), out=least)
-    return least
+def minhashes(sets: list[np.ndarray]) -> np.ndarray:
+    """64 minhash tokens of each sorted set of hashes, by one permutation.
+
+    The range of hashes is cut into 64 parts, and each token is the smallest hash in its part. A part without any
+    takes the token of another one, tried in an order that is the same for all sets.
+    """
+    bounds = np.arange(TOKENS, dtype=np.uint64) << np.uint64(58)
+    tokens, empty = np.zeros((len(sets), TOKENS), np.uint64), np.zeros((len(sets), TOKENS), bool)
+    for i, s in enumerate(sets):
+        if len(s):
+            at = np.searchsorted(s, bounds)
+            tokens[i] = s[np.minimum(at, len(s) - 1)]
+            empty[i] = at == np.append(at[1:], len(s))
+    row, part = np.nonzero(empty)
+    turn = np.uint64(0)
+    while len(row):
+        turn += np.uint64(1)
+        other = (mixed(part.astype(np.uint64) + turn * np.uint64(TOKENS)) >> np.uint64(58)).astype(int)
+        found = ~empty[row, other]
+        tokens[row[found], part[found]] = tokens[row[found], other[found]]
+        row, part = row[~found], part[~found]
+    return tokens
 
 
 def runs_needed(recall: float) -> int:
@@ -199,7 +215,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         make = Shingles()
         for part in slices(batches):
             sets = [make.of(t) for t in part.column("text").to_pylist()]
-            tokens = np.stack([minhashes(s) for s in sets])
+            tokens = minhashes(sets)
             full = np.flatnonzero([len(s) > 0 for s in sets])
             row, path = chosen_paths(tokens[full], runs)
             order = np.argsort(row, kind="stable")

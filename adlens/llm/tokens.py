@@ -42,7 +42,7 @@ class LibraryWords:
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.gaps.split(t) for t in texts]
         wanted = set().union(*cut)
-        missing = list(wanted - self.memo.keys())
+        missing = [w for w in wanted if w not in self.memo]
         if len(self.memo) + len(missing) > MEMO_WORDS:
             self.memo, missing = {}, list(wanted)
         for i in range(0, len(missing), 20_000):
