@@ -151,6 +151,7 @@ def walk(starts: DataFrame, graph_pools: DataFrame, rounds: int = SEARCH_ROUNDS)
             row = np.repeat(np.arange(len(batch)), np.diff(ends))
             code = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(row), -1).astype(np.float32)
             query = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.int8).reshape(len(batch), -1).astype(np.float32)
+            query[:, -1] = 0  # the added component is for the graph; without it, scores follow the inner product
             score = np.einsum("ij,ij->i", code, query[row])
             yield pa.RecordBatch.from_arrays([batch.column("query"), lists(row, -score, values.field("node").to_numpy(), len(batch))],
                                              ["query", "found"])
