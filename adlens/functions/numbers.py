@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = "^[+-]?[0-9]+$"
+INT_PATTERN = "^[+-]?[0-9]+\\z"
 # Characters up to U+0020 that may surround a double.
 _EDGE = "[\\x00-\\x20]*"
 DOUBLE_PATTERN = ("^" + _EDGE + "[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))"
-                  + _EDGE + "$")
+                  + _EDGE + "\\z")
 
 # Each check is one regular expression plus one cast, so the 85 typed columns of a line stay
 # small enough for whole-stage code generation. The pattern admits exactly the accepted forms;

@@ -17,6 +17,9 @@ def _vget(v: Column, path: str, kind: str = "variant") -> Column:
     return F.try_variant_get(v, path, kind)
 
 
+END_MARK = "end of document"
+
+
 def _is_object(v: Column) -> Column:
     return _vget(v, "$", "map<string,variant>").isNotNull()
 
@@ -30,9 +33,10 @@ def parsed_body(body: Column) -> Column:
 
     A document whose only member is ``response`` holding an object is unwrapped.
     """
-    v = F.try_parse_json(body)
-    trimmed = F.trim(body)
-    obj = F.when(_is_object(v) & trimmed.startswith("{") & trimmed.endswith("}"), v)
+    # As the first of exactly two array elements, the text must be one whole JSON value, whatever white space is around it.
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    v = F.when((_vget(both, "$[1]", "string") == END_MARK) & _vget(both, "$[2]").isNull(), _vget(both, "$[0]"))
+    obj = F.when(_is_object(v), v)
     keys = F.map_keys(_vget(obj, "$", "map<string,variant>"))
     inner = _vget(obj, "$.response")
     wrapped = (F.size(keys) == 1) & (keys[0] == "response") & _is_object(inner)
@@ -44,7 +48,7 @@ def status_ok(doc: Column) -> Column:
     s = _vget(doc, "$.status")
     kind = _kind(s)
     text = _vget(doc, "$.status", "string")
-    numeric = ((kind == "STRING") & text.rlike("^[0-9]+$")) | kind.isin(*INTEGER_KINDS) | kind.rlike(
+    numeric = ((kind == "STRING") & text.rlike("^[0-9]+\\z")) | kind.isin(*INTEGER_KINDS) | kind.rlike(
         "^DECIMAL\\([0-9]+,0\\)$")
     value = text.try_cast("decimal(38,0)")
     return F.coalesce(numeric & value.isNotNull() & (value != 0), F.lit(False))

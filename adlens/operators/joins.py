@@ -11,9 +11,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def lookup_size(small: DataFrame, max_rows: int) -> tuple[int, int]:
-    """(rows, bytes) of at most ``max_rows + 1`` rows of ``small``, bytes measured as JSON text."""
-    probe = small.limit(max_rows + 1).agg(
+def lookup_size(small: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``small``, bytes measured as JSON text; each task sends one row of sums."""
+    probe = small.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*small.columns)))), F.lit(0)).alias("b"),
     ).first()
@@ -24,9 +24,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``small`` for broadcast when both its row count and its byte size are within bounds.
 
-    The check reads at most ``max_rows + 1`` rows, so a lookup that turned out large costs
-    little to test and falls back to a shuffle join (where adaptive execution can still split
-    skewed partitions).
+    A larger lookup is joined by a shuffle.
     """
-    n, size = lookup_size(small, max_rows)
+    n, size = lookup_size(small)
     return F.broadcast(small) if n <= max_rows and size <= max_bytes else small

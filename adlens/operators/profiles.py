@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 PROFILE_FAMILY = "tags"
 # An item of a stored profile cell is "(" tag "," weight ")"; items are joined with commas.
-CELL_ITEM_SPLIT = "(?<=[0-9]\\)),(?=\\()"
-CELL_ITEM_PATTERN = "^\\((.*),([0-9]+)\\)$"
+CELL_ITEM_SPLIT = "(?<=,[0-9]{1,19}\\)),(?=\\()"
+CELL_ITEM_PATTERN = "(?s)^\\((.*),([0-9]+)\\)\\z"
 
 
 def sum_tags(tags: DataFrame, key: str = "user_id") -> DataFrame:

@@ -21,16 +21,12 @@ HASH_FEATURES = 1 << 18
 
 
 def impressions_with_labels(log: DataFrame) -> DataFrame:
-    """One row per session with an impression: the impression's features and whether it was clicked."""
+    """One row per impression: its features and whether its session has a click."""
     hour = F.regexp_extract(F.col("requestdate"), "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}):", 1)
-    feats = F.struct(F.col("requestdate").alias("requestdate"), *[F.col(c).cast("string").alias(c) for c in FEATURES[:-1]],
-                     hour.alias("hour"))
-    per_session = log.groupBy("sessionid").agg(
-        F.min(F.when(F.col("requestmode") == 2, feats)).alias("imp"),
-        F.max(F.when(F.col("requestmode") == 3, 1).otherwise(0)).alias("clicked"),
-    )
-    rows = per_session.where(F.col("imp").isNotNull())
-    return rows.select("sessionid", "clicked", "imp.*")
+    shown = log.where("requestmode = 2").select("sessionid", "requestdate", *[F.col(c).cast("string") for c in FEATURES[:-1]],
+                                                hour.alias("hour"))
+    clicks = log.where("requestmode = 3").select("sessionid").distinct().withColumn("clicked", F.lit(1))
+    return shown.join(clicks, "sessionid", "left").withColumn("clicked", F.coalesce("clicked", F.lit(0)))
 
 
 def _pipeline(reg: float) -> Pipeline:

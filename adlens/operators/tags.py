@@ -92,7 +92,7 @@ def app_tags(name_col: str = "appname") -> Column:
 
 def keyword_list_tags() -> Column:
     """K + every keyword, only when the event has 3 to 7 keywords (trailing separators ignored)."""
-    parts = F.split(F.regexp_replace(F.col("keywords"), "\\|+$", ""), "\\|", -1)
+    parts = F.split(F.regexp_replace(F.col("keywords"), "\\|+\\z", ""), "\\|", -1)
     ok = F.col("keywords").isNotNull() & F.size(parts).between(KEYWORD_LIST_MIN, KEYWORD_LIST_MAX)
     return F.when(ok, F.transform(parts, lambda w: tag(F.concat(F.lit("K"), w)))).otherwise(
         F.array().cast("array<struct<tag:string,weight:int>>"))

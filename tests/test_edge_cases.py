@@ -155,7 +155,7 @@ def test_event_tags_without_taggers_is_empty(spark):
 def test_broadcast_only_within_row_and_byte_bounds(spark):
     from adlens.operators.joins import bounded_broadcast, lookup_size
     small = spark.createDataFrame([("a", "xyz"), ("b", None)], "k string, v string")
-    n, size = lookup_size(small, 10)
+    n, size = lookup_size(small)
     assert n == 2 and size == len('{"k":"a","v":"xyz"}') + len('{"k":"b"}')
     assert bounded_broadcast(small) is not small
     assert bounded_broadcast(small, max_rows=1) is small
