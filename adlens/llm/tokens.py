@@ -6,12 +6,14 @@ count and store them without Python. A null text counts as empty.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from adlens.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
 MEMO_WORDS = 400_000
+LETTERS = regex.compile(r"\p{L}+[.,]?")
 _loaded: dict[tuple[str, str], object] = {}
 
 
@@ -36,9 +39,28 @@ class LibraryWords:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.closing = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        if suffix:
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.memo: dict[str, bytes] = {}
         self.gaps = re.compile(r"[ \t\n\r]+")
 
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words made of letters (a comma or full stop may follow), 64 to a call, which halves the time.
+
+        Each part of a word ends in an id that closes it. A group in which the library finds other parts is left out.
+        """
+        groups = [words[i: i + 64] for i in range(0, len(words), 64)] if self.closing.any() else []
+        out: dict[str, bytes] = {}
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids, parts = np.array(e.ids, "<u4"), np.cumsum([2 if w[-1] in ".," else 1 for w in group])
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == parts[-1]:
+                stops = ends[parts - 1].tolist()
+                out.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, [0, *stops], stops))
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.gaps.split(t) for t in texts]
         wanted = set().union(*cut)
@@ -47,8 +69,10 @@ class LibraryWords:
             self.memo, missing = {}, list(wanted)
         for i in range(0, len(missing), 20_000):
             some = missing[i: i + 20_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+            self.memo.update(self._encode_together([w for w in some if LETTERS.fullmatch(w)]))
+            rest = [w for w in some if w not in self.memo]
+            found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
         return [b"".join(map(self.memo.__getitem__, chunks)) for chunks in cut]
 
 
