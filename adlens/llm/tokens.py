@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from adlens.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
 MEMO_WORDS = 400_000
-LETTERS = regex.compile(r"\p{L}+[.,]?")
+LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _loaded: dict[tuple[str, str], object] = {}
 
 
@@ -39,37 +38,51 @@ class LibraryWords:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"].get("end_of_word_suffix")
         self.closing = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         if suffix:
             self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # The same merges without the steps that change nothing in lower-case Latin words.
+        spec |= {"normalizer": None, "truncation": None, "padding": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+        self.bare = Tokenizer.from_str(json.dumps(spec))
+        self.lowers = self._ids("Aé") == self._ids("aé")
         self.memo: dict[str, bytes] = {}
-        self.gaps = re.compile(r"[ \t\n\r]+")
 
-    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words made of letters (a comma or full stop may follow), 64 to a call, which halves the time.
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-        Each part of a word ends in an id that closes it. A group in which the library finds other parts is left out.
+    def _latin_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of those words that are Latin letters, with a comma or full stop after them or not.
+
+        Each distinct lower-case word is encoded once, 256 to a call. Its last id closes it, which shows where the next begins.
         """
-        groups = [words[i: i + 64] for i in range(0, len(words), 64)] if self.closing.any() else []
-        out: dict[str, bytes] = {}
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids, parts = np.array(e.ids, "<u4"), np.cumsum([2 if w[-1] in ".," else 1 for w in group])
-            ends = np.flatnonzero(self.closing[ids]) + 1
-            if len(ends) == parts[-1]:
-                stops = ends[parts - 1].tolist()
-                out.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, [0, *stops], stops))
-        return out
+        if not (self.lowers and self.closing.any()):
+            return {}
+        matches = [m for m in map(LATIN.fullmatch, words) if m]
+        bases = [m[1].lower() for m in matches]
+        distinct = list(set(bases))
+        known: dict[str, bytes] = {}
+        groups = [distinct[i: i + 256] for i in range(0, len(distinct), 256)]
+        for group, e in zip(groups, self.bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                known.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        marks = {mark: self._ids(mark) for mark in ("", ",", ".")}
+        return {m[0]: known[b] + marks[m[2]] for m, b in zip(matches, bases) if b in known}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.gaps.split(t) for t in texts]
+        cut = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         wanted = set().union(*cut)
         missing = [w for w in wanted if w not in self.memo]
         if len(self.memo) + len(missing) > MEMO_WORDS:
             self.memo, missing = {}, list(wanted)
-        for i in range(0, len(missing), 20_000):
-            some = missing[i: i + 20_000]
-            self.memo.update(self._encode_together([w for w in some if LETTERS.fullmatch(w)]))
+        for i in range(0, len(missing), 50_000):
+            some = missing[i: i + 50_000]
+            self.memo.update(self._latin_words(some))
             rest = [w for w in some if w not in self.memo]
             found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
             self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
