@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.geohash import geohash
 from adlens.functions.numbers import parse_double
-from adlens.operators.geocode import business_areas
+from adlens.operators.geocode import with_areas
 from adlens.operators.joins import bounded_broadcast
 
 # The bounding box taken as China: longitude 22..136, latitude 3..53, bounds included.
@@ -63,7 +63,7 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def resolve_from_responses(misses: DataFrame, responses: DataFrame) -> DataFrame:
     """(geohash, resp_id, body) for each missing cell with a stored response."""
-    return misses.select("geohash").join(latest_responses(responses), "geohash", "inner")
+    return latest_responses(responses.join(misses.select("geohash"), "geohash", "left_semi"))
 
 
 def resolve_with_function(misses: DataFrame, resolver: Callable[[str, float, float], str | None],
@@ -85,7 +85,7 @@ def resolve_with_function(misses: DataFrame, resolver: Callable[[str, float, flo
 
 def refreshed_cache(cache: DataFrame, resolved: DataFrame) -> DataFrame:
     """The cache plus every newly resolved cell whose area list is not empty."""
-    new = resolved.select("geohash", business_areas(F.col("body")).alias("areas")).where(F.size("areas") > 0)
+    new = with_areas(resolved).select("geohash", "areas").where(F.size("areas") > 0)
     known = cache.select(F.col("geohash").alias("_cell"))
     new = new.join(known, new["geohash"] == known["_cell"], "left_anti")
     return cache.select("geohash", "areas").unionByName(new)

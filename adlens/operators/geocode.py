@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -28,19 +29,22 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def parsed_body(body: Column) -> Column:
-    """The document as a VARIANT, null when the text is not a single JSON object.
+def with_document(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``doc``: the document as a VARIANT, null when the text is not a single JSON object.
 
-    A document whose only member is ``response`` holding an object is unwrapped.
+    A document whose only member is ``response`` holding an object is unwrapped. Each step is a projection of its
+    own that uses the one before it more than once, so Spark keeps them apart and parses a body once.
     """
     # As the first of exactly two array elements, the text must be one whole JSON value, whatever white space is around it.
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
-    v = F.when((_vget(both, "$[1]", "string") == END_MARK) & _vget(both, "$[2]").isNull(), _vget(both, "$[0]"))
-    obj = F.when(_is_object(v), v)
-    keys = F.map_keys(_vget(obj, "$", "map<string,variant>"))
-    inner = _vget(obj, "$.response")
-    wrapped = (F.size(keys) == 1) & (keys[0] == "response") & _is_object(inner)
-    return F.when(wrapped, inner).otherwise(obj)
+    both, whole, obj, inner = (F.col(c) for c in ("_both", "_whole", "_object", "_inner"))
+    only_member = F.map_keys(_vget(obj, "$", "map<string,variant>")) == F.array(F.lit("response"))
+    return (responses
+            .withColumn("_both", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]'))))
+            .withColumn("_whole", F.when((_vget(both, "$[1]", "string") == END_MARK) & _vget(both, "$[2]").isNull(), _vget(both, "$[0]")))
+            .withColumn("_object", F.when(_is_object(whole), whole))
+            .withColumn("_inner", F.when(only_member, _vget(obj, "$.response")))
+            .withColumn("doc", F.when(_is_object(inner), inner).otherwise(obj))
+            .drop("_both", "_whole", "_object", "_inner"))
 
 
 def status_ok(doc: Column) -> Column:
@@ -65,45 +69,42 @@ def member_text(obj: Column, name: str) -> Column:
     return F.when(_kind(m) == "STRING", _vget(m, "$", "string")).otherwise(F.to_json(m))
 
 
-def business_areas(body: Column) -> Column:
-    """Names of the objects in regeocode.addressComponent.businessAreas that have a string name.
+def with_areas(responses: DataFrame) -> DataFrame:
+    """Add ``areas``: names of the objects in regeocode.addressComponent.businessAreas that have a string name.
 
     Empty (never null) when the document fails or any level is missing or of another kind.
     """
-    doc = parsed_body(body)
-    ok = doc.isNotNull() & status_ok(doc)
+    doc = F.col("doc")
     comp = _vget(regeocode(doc), "$.addressComponent")
-    comp = F.when(_is_object(comp), comp)
-    elems = _vget(comp, "$.businessAreas", "array<variant>")
+    elems = _vget(F.when(_is_object(comp), comp), "$.businessAreas", "array<variant>")
     named = F.filter(elems, lambda e: _is_object(e) & (_kind(_vget(e, "$.name")) == "STRING"))
     names = F.transform(named, lambda e: _vget(e, "$.name", "string"))
-    return F.when(ok, F.coalesce(names, F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>"))
+    return with_document(responses).withColumn(
+        "areas", F.coalesce(F.when(status_ok(doc), names), F.array().cast("array<string>"))).drop("doc")
 
 
 def response_business_areas(responses: DataFrame) -> DataFrame:
-    return responses.select("resp_id", business_areas(F.col("body")).alias("areas"))
+    return with_areas(responses).select("resp_id", "areas")
 
 
 def geocode_pois(responses: DataFrame) -> DataFrame:
     """One row per POI object of every successful response, with its businessarea and type text."""
-    doc = parsed_body(F.col("body"))
-    ok = doc.isNotNull() & status_ok(doc)
-    pois = _vget(regeocode(doc), "$.pois", "array<variant>")
-    objs = F.filter(pois, lambda e: _is_object(e))
-    rows = responses.select("resp_id", F.explode(F.when(ok, objs)).alias("poi"))
+    doc = F.col("doc")
+    objs = F.filter(_vget(regeocode(doc), "$.pois", "array<variant>"), _is_object)
+    rows = with_document(responses).select("resp_id", F.explode(F.when(status_ok(doc), objs)).alias("poi"))
     return rows.select("resp_id", member_text(F.col("poi"), "businessarea").alias("businessarea"),
                        member_text(F.col("poi"), "type").alias("type"))
 
 
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Responses the area and POI jobs skip, with the reason: malformed, failed or incomplete."""
-    doc = parsed_body(F.col("body"))
+    doc = F.col("doc")
     reason = (
         F.when(doc.isNull(), F.lit("malformed"))
         .when(~status_ok(doc), F.lit("failed"))
         .when(regeocode(doc).isNull(), F.lit("incomplete"))
     )
-    return responses.select("resp_id", "geohash", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return with_document(responses).select("resp_id", "geohash", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def poi_business_area_counts(pois: DataFrame) -> DataFrame:
@@ -119,24 +120,18 @@ def poi_type_counts(pois: DataFrame) -> DataFrame:
     return tokens.where(F.col("type") != "").groupBy("type").agg(F.count(F.lit(1)).alias("n"))
 
 
-def regeocode_projection(responses: DataFrame) -> DataFrame:
-    """Schema-on-read view of each document: its status as text and the regeocode member as JSON."""
-    v = F.try_parse_json(F.col("body"))
-    return responses.select(
-        "resp_id",
-        _vget(v, "$.status", "string").alias("status"),
-        F.to_json(_vget(v, "$.regeocode")).alias("regeocode"),
-    )
+def inferred_schema(documents: DataFrame, path: str) -> StructType:
+    """The nested schema that fits all JSON documents in the one text column; ``path`` is a new folder for their text."""
+    # Outside strings a line break is white space, and inside them JSON allows none.
+    documents.select(F.translate(documents.columns[0], "\r\n", "  ")).write.text(path)
+    return documents.sparkSession.read.json(path).schema
 
 
-def geocode_json_scan(spark, path: str, schema=None) -> DataFrame:
-    """Read JSON-lines geocoder documents from files, inferring the nested schema unless given,
-    and project status and the regeocode member as JSON text."""
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(path)
-    cols = [F.col("status").cast("string").alias("status") if "status" in df.columns else F.lit(None).cast("string").alias("status")]
-    cols.append(F.to_json(F.col("regeocode")).alias("regeocode") if "regeocode" in df.columns
-                else F.lit(None).cast("string").alias("regeocode"))
-    return df.select(*cols)
+def regeocode_projection(responses: DataFrame, schema: StructType) -> DataFrame:
+    """Each document read with a nested schema: its status as text and the regeocode member as JSON."""
+    doc = F.from_json("body", schema)
+    member = lambda name: doc[name] if name in schema.names else F.lit(None).cast("string")
+    place = member("regeocode")
+    nested = "regeocode" in schema.names and isinstance(schema["regeocode"].dataType, (StructType, ArrayType))
+    return responses.select("resp_id", member("status").cast("string").alias("status"),
+                            (F.to_json(place) if nested else place.cast("string")).alias("regeocode"))

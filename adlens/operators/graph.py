@@ -3,84 +3,82 @@
 Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) turn every component into a star around its smallest
 vertex in O(log^2 n) rounds, where label propagation needs as many rounds as the diameter.
-Each round is two grouped minima and two joins; the per-vertex minimum is combined in each
-task before the shuffle, so a hub vertex (a placeholder id shared by many devices) never
-gathers its neighbour list in one place. Edges are checkpointed every round to cut lineage.
+
+Text ids are replaced by numbers in the same order first, so rounds shuffle numbers only. Each
+round takes two grouped minima, combined in each task before the shuffle, and joins them back to the
+links. The minima are checkpointed before their join: both sides of it are then plain
+shuffles, so adaptive execution can split the partition that holds a hub (a placeholder id shared by many devices).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlens.session import ensure_checkpoint_dir
 
-DEFAULT_MAX_ROUNDS = 100
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
 
-def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Undirected edges as (hi, lo) pairs, self loops and repeats removed."""
-    e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-    return e.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")).distinct()
+def with_minimum(links: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``m``, the smallest ``value`` among the links with the same ``key``."""
+    mins = links.groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("m")).checkpoint()
+    return links.join(mins, links[key] == mins["_key"]).drop("_key")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest vertex of u's closed neighbourhood."""
     both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         e.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    mins = both.groupBy("u").agg(F.min("v").alias("_m")).select(
-        F.col("u").alias("_u"), F.least(F.col("u"), F.col("_m")).alias("m"))
-    out = both.join(mins, both["u"] == mins["_u"]).where(F.col("v") > F.col("u"))
-    return out.select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
+    return with_minimum(both, "u", "v").where("v > u").select(F.col("v").alias("src"), F.least("u", "m").alias("dst")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and every neighbour smaller than u to the smallest of them (edges are (hi, lo))."""
-    mins = e.groupBy("src").agg(F.min("dst").alias("m")).withColumnRenamed("src", "_u")
-    j = e.join(mins, e["src"] == mins["_u"])
-    pairs = j.select(F.explode(F.array(
-        F.struct(F.col("src").alias("a"), F.col("m").alias("b")),
-        F.struct(F.col("dst").alias("a"), F.col("m").alias("b")),
-    )).alias("p"))
-    return pairs.select(F.col("p.a").alias("src"), F.col("p.b").alias("dst")).where(
-        F.col("src") != F.col("dst")).distinct()
+    """Link u and every neighbour smaller than u to the smallest of them (edges are (larger, smaller))."""
+    ends = F.explode(F.array("src", "dst")).alias("src")
+    return with_minimum(e, "src", "dst").select(ends, F.col("m").alias("dst")).where("src != dst").distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return a.join(b, ["src", "dst"], "left_anti").limit(1).count() == 0
+def _fingerprint(e: DataFrame) -> tuple:
+    """Number of edges and the sum of their 64-bit hashes: equal for equal edge sets."""
+    return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
-def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """(src, dst) with dst the smallest vertex of src's component, for every non-smallest vertex."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges, src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _same_edges(nxt, e):
-            return nxt
-        e = nxt
-    raise ComponentsDidNotConverge(f"connected components did not converge in {max_rounds} rounds")
+def star_edges(edges: DataFrame) -> DataFrame:
+    """(src, dst) with dst the smallest vertex of src's component, for every other vertex.
+
+    ``edges`` holds distinct (larger, smaller) pairs. The rounds end when one changes nothing.
+    """
+    before, now = None, _fingerprint(edges)
+    while before != now:
+        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+        before, now = now, _fingerprint(edges)
+    return edges
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """(id, component): the smallest vertex connected to each vertex, edge direction ignored.
 
     ``vertices`` may omit edge endpoints; every endpoint is a vertex too. A vertex with no
     edge labels itself.
     """
-    stars = star_edges(edges, src, dst, max_rounds)
+    ensure_checkpoint_dir(edges.sparkSession)
+    # With a null at one end, both functions give the other end: a vertex linked to itself.
+    pairs = edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")) \
+        .where("src IS NOT NULL").distinct().checkpoint()
     ids = vertices.select(F.col(id_col).alias("id")).unionByName(
-        edges.select(F.col(src).alias("id"))).unionByName(edges.select(F.col(dst).alias("id")))
-    ids = ids.where(F.col("id").isNotNull()).distinct()
-    labels = ids.join(stars, ids["id"] == stars["src"], "left")
-    return labels.select("id", F.coalesce(F.col("dst"), F.col("id")).alias("component"))
+        pairs.select(F.explode(F.array("src", "dst")).alias("id"))).where("id IS NOT NULL").distinct()
+    links = pairs.where("src != dst")
+    if not isinstance(ids.schema["id"].dataType, StringType):
+        stars = star_edges(links)
+        return ids.join(stars, ids["id"] == stars["src"], "left").select("id", F.coalesce("dst", "id").alias("component"))
+
+    numbered = ids.sort("id").withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    number_of = lambda end, n: numbered.select(F.col("id").alias(end), F.col("n").alias(n))
+    stars = star_edges(links.join(number_of("src", "a"), "src").join(number_of("dst", "b"), "dst")
+                       .select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint())
+    labels = numbered.join(stars, numbered["n"] == stars["src"], "left").select("id", F.coalesce("dst", "n").alias("label"))
+    return labels.join(number_of("component", "label"), "label").select("id", "component")
 
 
 def component_members(components: DataFrame, attrs: DataFrame, id_col: str = "id") -> DataFrame:

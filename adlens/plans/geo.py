@@ -85,7 +85,10 @@ def poi_type_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geocode_regeocode_projection(spark: SparkSession, base: str) -> DataFrame:
-    return geocode.regeocode_projection(read_table(spark, base, "geocode_responses"))
+    """Status and regeocode member of each response, read with the schema inferred from all of them."""
+    responses = read_table(spark, base, "geocode_responses")
+    schema = geocode.inferred_schema(responses.select("body"), work_path(spark, "geocode_text"))
+    return geocode.regeocode_projection(responses, schema)
 
 
 def geocode_bad_responses(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from adlens.operators import geo, geocode, graph, identity, profiles, tags
 from adlens.operators.lookups import app_name_backfill
 from adlens.operators.measures import MEASURES, measure_sums
 from adlens.functions.ids import primary_user_id
+from adlens.session import ensure_checkpoint_dir
 from adlens.sinks.keyed_table import read_keyed, upsert_keyed
 from adlens.sinks.profile_store import STORE_COLUMNS, read_store, upsert_cells
 from adlens.sinks.writers import write_parquet
@@ -69,21 +70,28 @@ def poi_type_counts_stream(response_stream: DataFrame, out_path: str, checkpoint
 
 def geo_cache_refresh_stream(log_stream: DataFrame, responses: DataFrame, initial_cache: DataFrame,
                              cache_path: str, checkpoint: str) -> DataFrame:
-    """Append newly resolved non-empty cells to the cache after each micro-batch.
+    """Append newly resolved cells to the cache after each micro-batch.
 
-    Misses are taken against the cache as it is when the batch runs, so a cell resolved in an
-    earlier batch (or by a replay of this one) is never resolved or appended again.
+    Cells whose answer names no area go to a table of their own, ``<cache_path>-empty``. Misses are taken against both
+    as they are when the batch runs, so a cell resolved in an earlier batch (or by a replay of this one) is never
+    resolved or appended again.
     """
+    empty_path = cache_path.rstrip("/") + "-empty"
     spark = log_stream.sparkSession
+    ensure_checkpoint_dir(spark)
     if read_keyed(spark, cache_path) is None:
         write_parquet(initial_cache.select("geohash", "areas"), cache_path)
+    if read_keyed(spark, empty_path) is None:
+        write_parquet(initial_cache.select("geohash", "areas").limit(0), empty_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        cache = spark.read.parquet(cache_path)
+        known = spark.read.parquet(cache_path, empty_path)
         cells = geo.with_geohash(geo.located_events(batch))
-        resolved = geo.resolve_from_responses(geo.cache_misses(cells, cache), responses)
-        new = geo.refreshed_cache(cache, resolved).join(cache.select("geohash"), "geohash", "left_anti")
-        new.write.mode("append").parquet(cache_path)
+        resolved = geo.resolve_from_responses(geo.cache_misses(cells, known), responses)
+        # Checkpointed, because both writes add to tables that it was computed from.
+        new = geocode.with_areas(resolved).select("geohash", "areas").checkpoint()
+        new.where(F.size("areas") > 0).write.mode("append").parquet(cache_path)
+        new.where(F.size("areas") == 0).write.mode("append").parquet(empty_path)
 
     _run(log_stream.writeStream.foreachBatch(refresh), checkpoint)
     return spark.read.parquet(cache_path)

@@ -29,7 +29,7 @@ def test_profile_items_may_hold_line_breaks_and_brackets(spark):
                                          ('{"a":1}}', False), ('{"a":1,"a":2}', True), ("[]", False)])
 def test_a_body_is_one_json_object(spark, body, whole):
     df = spark.createDataFrame([(body,)], "b string")
-    assert df.select(geocode.parsed_body(F.col("b")).isNotNull()).first()[0] is whole
+    assert geocode.with_document(df, "b").select(F.col("doc").isNotNull()).first()[0] is whole
 
 
 def test_every_impression_is_labelled(spark, sf0001):
