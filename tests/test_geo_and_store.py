@@ -93,3 +93,16 @@ def test_store_upsert_keeps_other_cells(spark):
     assert after == [("a", "tags", 1, "(x,2)"), ("a", "tags", 2, "(z,1)"), ("b", "tags", 1, "(y,1)")]
     upsert_cells(spark, spark.createDataFrame([("a", "tags", 2, "(z,1)")], cell), path)
     assert sorted(tuple(r) for r in read_store(spark, path).collect()) == after
+
+
+def test_a_body_is_parsed_once(spark):
+    for job in (geocode.response_business_areas, geocode.geocode_pois):
+        plan = job(responses(spark))._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("parsejson") + plan.count("parse_json") == 1
+
+
+def test_nested_members_survive_an_inferred_schema(spark, tmp_path):
+    docs = responses(spark).where("resp_id IN (0, 1, 3)")  # with elements of several kinds, an array would hold text
+    schema = geocode.inferred_schema(docs.select("body"), f"file://{tmp_path}/text")
+    got = {r.resp_id: r for r in geocode.regeocode_projection(docs, schema).collect()}
+    assert got[1].status == "0" and '"businessarea":"Skipped"' in got[1].regeocode and got[3].regeocode is None

@@ -5,8 +5,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from adlens.operators.graph import connected_components
+from adlens.operators.graph import connected_components, with_minimum
 from tests.conftest import data_root
 
 
@@ -86,3 +87,21 @@ def test_device_components_match_union_find(spark):
     want = union_find([], edges)
     got = {r["id"]: r["component"] for r in device_identity_components(spark, tables).collect()}
     assert got == want
+
+
+def test_the_join_back_to_the_links_splits_at_a_hub(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        hub = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id") + 2)
+        links = spark.range(0, 200_000, 1, 16).select(hub.alias("src"), F.xxhash64("id").alias("dst"))
+        joined = with_minimum(links, "src", "dst")
+        joined = joined.groupBy("m").agg(F.count("*").alias("n"), F.max("dst"))
+        assert sum(r.n for r in joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
