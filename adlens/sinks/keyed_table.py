@@ -1,8 +1,8 @@
 """Parquet tables updated by key: replace the rows whose key is written, keep all others.
 
 Rows are spread over hash buckets of their key (a partition column); an upsert rewrites
-only the buckets it touches, with dynamic partition overwrite, so its cost follows the size
-of the update rather than the size of the table. Keys compare null-safely.
+only the buckets it touches, with dynamic partition overwrite. An update of many keys touches
+all buckets and costs as much as writing the whole table. Keys compare null-safely.
 """
 
 from __future__ import annotations
