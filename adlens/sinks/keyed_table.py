@@ -1,60 +1,75 @@
-"""Parquet tables updated by key: replace the rows whose key is written, keep all others.
+"""Parquet tables updated by key.
 
-Rows are spread over hash buckets of their key (a partition column); an upsert rewrites
-only the buckets it touches, with dynamic partition overwrite. An update of many keys touches
-all buckets and costs as much as writing the whole table. Keys compare null-safely.
+An upsert writes only its own rows, as a new version folder, and touches no file that is already there.
+Readers get, for each key, the rows of the latest version that names it. A version counts once Spark has marked
+its write complete, so a write broken off half-way leaves the table as it was, and repeating it is harmless.
+
+After ``SNAPSHOT_EVERY`` upserts the whole table is written once more as a snapshot, from which readers start; older
+folders are no longer read and may be removed by whoever keeps the table. One writer at a time. Keys compare null-safely.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.session import ensure_checkpoint_dir
+SNAPSHOT_EVERY = 16
+MARK = "_SUCCESS"
+
+
+def _folders(spark: SparkSession, path: str) -> list[tuple[int, int, bool]]:
+    """(version, 1 for a snapshot or 0, whether complete) of each version folder at ``path``, in order."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for version in fs.listStatus(root):
+        name = version.getPath().getName()
+        if name.startswith("version="):
+            for kind in fs.listStatus(version.getPath()):
+                found.append((int(name.split("=")[1]), int(kind.getPath().getName().split("=")[1]),
+                              fs.exists(hadoop_path(kind.getPath(), MARK))))
+    return sorted(found)
 
-BUCKET_COL = "key_bucket"
-DEFAULT_BUCKETS = 16
 
+def _current(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The complete versions that make up the table: the last snapshot, if any, and all that follow it."""
+    complete = [(version, snapshot) for version, snapshot, done in _folders(spark, path) if done]
+    start = max((version for version, snapshot in complete if snapshot), default=0)
+    return [(version, snapshot) for version, snapshot in complete if version >= start]
 
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def keyed_table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_current(spark, path))
 
-def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path).drop(BUCKET_COL)
-    except AnalysisException:
-        return None
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: str, matching: DataFrame | None = None) -> DataFrame:
+    """The table as it is now; later upserts do not change the result. Without a complete version it is empty.
+
+    With ``matching``, whose columns are key columns, only keys that it lists are read on and merged.
+    """
+    versions = _current(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    rows = (spark.read.schema(f"{schema}, version int, snapshot int").option("basePath", path)
+            .parquet(*[f"{path}/version={version}/snapshot={snapshot}" for version, snapshot in versions]))
+    if matching is not None:
+        rows = rows.join(matching, matching.columns, "left_semi")
+    if len(versions) > 1:
+        latest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
+        rows = rows.withColumn("_age", F.rank().over(latest_first)).where("_age = 1")
+    return rows.drop("version", "snapshot", "_age")
 
 
-def upsert_keyed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS,
-                 schema: str | None = None) -> None:
+def upsert_keyed(rows: DataFrame, path: str, keys: list[str], schema: str) -> None:
     """Replace the rows of ``path`` whose key appears in ``rows`` and add the new keys.
 
     Running the same upsert twice leaves the same table, so a replayed micro-batch is harmless.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    cols = rows.columns
-    new = rows.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    existing = None
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema + f", {BUCKET_COL} int")
-        existing = reader.parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is None:
-        merged = new
-    else:
-        # The new rows are used three times: compute them once.
-        new = new.checkpoint(eager=True)
-        touched = new.select(BUCKET_COL).distinct()
-        old = existing.join(touched, BUCKET_COL, "left_semi")
-        new_keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
-        kept = old.join(new_keys, cond, "left_anti").select(*cols, BUCKET_COL)
-        merged = kept.checkpoint(eager=True).unionByName(new.select(*cols, BUCKET_COL))
-    (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
+    version = max((version for version, _, _ in _folders(spark, path)), default=-1) + 1
+    rows.write.parquet(f"{path}/version={version}/snapshot=0")
+    if len(_current(spark, path)) > SNAPSHOT_EVERY:
+        read_keyed(spark, path, keys, schema).write.parquet(f"{path}/version={version + 1}/snapshot=1")

@@ -1,64 +1,38 @@
-"""The profile store: one cell per (row_key, family, day), kept as Parquet.
+"""The profile store: one cell per (row_key, family, day), kept as a keyed Parquet table.
 
-Cells are partitioned by day and by a hash bucket of the row key. An upsert replaces the
-cells it writes and keeps every other cell, like a put into a wide-column store: users
-absent from the new batch and other days stay unchanged. Only the (day, bucket) partitions
-that receive new cells are rewritten.
+An upsert replaces the cells it writes and keeps every other cell, like a put into a
+wide-column store: users absent from the new batch and other days stay unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adlens.session import ensure_checkpoint_dir
-from adlens.sinks.keyed_table import BUCKET_COL, bucket_of
+from adlens.sinks.keyed_table import keyed_table_exists, read_keyed, upsert_keyed
 
-STORE_SCHEMA = f"row_key string, family string, value string, day int, {BUCKET_COL} int"
+STORE_SCHEMA = "row_key string, family string, day int, value string"
 STORE_COLUMNS = ["row_key", "family", "day", "value"]
 CELL_KEY = ["row_key", "family", "day"]
-STORE_BUCKETS = 32
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
-    except AnalysisException:
-        return None
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All cells of the store; none if it does not exist."""
+    return read_keyed(spark, path, CELL_KEY, STORE_SCHEMA)
 
 
-def _bucketed(df: DataFrame) -> DataFrame:
-    return df.select(*STORE_COLUMNS).withColumn(BUCKET_COL, bucket_of(["row_key"], STORE_BUCKETS))
-
-
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    """Write cells by (day, bucket). Rows are first rebalanced on those columns, so each
-    partition folder gets few files; adaptive execution splits an oversized one."""
-    (df.select("row_key", "family", "value", "day", BUCKET_COL).hint("rebalance", "day", BUCKET_COL)
-     .write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", BUCKET_COL).parquet(path))
+def create_store(spark: SparkSession, initial: DataFrame, path: str) -> None:
+    """Start the store at ``path`` with the cells of ``initial``, unless it exists."""
+    if not keyed_table_exists(spark, path):
+        upsert_keyed(initial.select(*STORE_COLUMNS), path, CELL_KEY, STORE_SCHEMA)
 
 
 def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:
     """Write ``cells`` into the store at ``path`` and return the store after the write.
 
-    When the store does not exist it is created, from ``initial`` rows when given. The new cells
-    and the touched partitions' old cells minus the replaced ones are checkpointed (the merge
-    reads the files it replaces), then written with dynamic partition overwrite. Running
-    the same upsert again leaves the store unchanged.
+    A store that does not exist starts with the cells of ``initial``, if given. Running the same upsert again
+    leaves the store unchanged.
     """
-    ensure_checkpoint_dir(spark)
-    if read_store(spark, path) is None:
-        seed = initial if initial is not None else cells.limit(0)
-        _write(_bucketed(seed), path, "errorifexists")
-    store = spark.read.schema(STORE_SCHEMA).parquet(path)
-    # The new cells are used three times below; computing them once and keeping them in the
-    # checkpoint folder also makes a retried write read the same cells.
-    new = _bucketed(cells).checkpoint(eager=True)
-    touched = new.select("day", BUCKET_COL).distinct()
-    old = store.join(touched, ["day", BUCKET_COL], "left_semi")
-    kept = old.join(new.select(*CELL_KEY), CELL_KEY, "left_anti").select(*STORE_COLUMNS, BUCKET_COL)
-    merged = kept.checkpoint(eager=True).unionByName(new)
-    _write(merged, path, "overwrite")
+    if initial is not None:
+        create_store(spark, initial, path)
+    upsert_keyed(cells.select(*STORE_COLUMNS), path, CELL_KEY, STORE_SCHEMA)
     return read_store(spark, path)

@@ -11,9 +11,8 @@ from adlens.operators.lookups import app_name_backfill
 from adlens.operators.measures import MEASURES, measure_sums
 from adlens.functions.ids import primary_user_id
 from adlens.session import ensure_checkpoint_dir
-from adlens.sinks.keyed_table import read_keyed, upsert_keyed
-from adlens.sinks.profile_store import STORE_COLUMNS, read_store, upsert_cells
-from adlens.sinks.writers import write_parquet
+from adlens.sinks.keyed_table import keyed_table_exists, read_keyed, upsert_keyed
+from adlens.sinks.profile_store import create_store, read_store, upsert_cells
 
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1,
@@ -32,19 +31,13 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _upsert_sink(path: str, keys: list[str], schema: str | None = None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, path, keys, schema=schema)
-    return sink
-
-
-def running_counts(stream: DataFrame, keys: list[str], out_path: str, checkpoint: str,
-                   aggs: list | None = None, schema: str | None = None) -> DataFrame:
+def running_counts(stream: DataFrame, keys: list[str], out_path: str, checkpoint: str, aggs: list, schema: str) -> DataFrame:
     """Running aggregates per key kept in the state store; changed rows upserted after each batch."""
-    aggs = aggs or [F.count(F.lit(1)).alias("n")]
-    agg = stream.groupBy(*keys).agg(*aggs)
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(out_path, keys, schema)), checkpoint)
-    return read_keyed(stream.sparkSession, out_path, schema)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_keyed(batch, out_path, keys, schema)
+
+    _run(stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return read_keyed(stream.sparkSession, out_path, keys, schema)
 
 
 def region_counts_stream(log_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
@@ -70,31 +63,30 @@ def poi_type_counts_stream(response_stream: DataFrame, out_path: str, checkpoint
 
 def geo_cache_refresh_stream(log_stream: DataFrame, responses: DataFrame, initial_cache: DataFrame,
                              cache_path: str, checkpoint: str) -> DataFrame:
-    """Append newly resolved cells to the cache after each micro-batch.
+    """Add newly resolved cells to the cache after each micro-batch.
 
     Cells whose answer names no area go to a table of their own, ``<cache_path>-empty``. Misses are taken against both
     as they are when the batch runs, so a cell resolved in an earlier batch (or by a replay of this one) is never
-    resolved or appended again.
+    resolved or added again.
     """
     empty_path = cache_path.rstrip("/") + "-empty"
     spark = log_stream.sparkSession
     ensure_checkpoint_dir(spark)
-    if read_keyed(spark, cache_path) is None:
-        write_parquet(initial_cache.select("geohash", "areas"), cache_path)
-    if read_keyed(spark, empty_path) is None:
-        write_parquet(initial_cache.select("geohash", "areas").limit(0), empty_path)
+    keys, schema = ["geohash"], "geohash string, areas array<string>"
+    if not keyed_table_exists(spark, cache_path):
+        upsert_keyed(initial_cache.select("geohash", "areas"), cache_path, keys, schema)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        known = spark.read.parquet(cache_path, empty_path)
+        known = read_keyed(spark, cache_path, keys, schema).unionByName(read_keyed(spark, empty_path, keys, schema))
         cells = geo.with_geohash(geo.located_events(batch))
         resolved = geo.resolve_from_responses(geo.cache_misses(cells, known), responses)
-        # Checkpointed, because both writes add to tables that it was computed from.
+        # Two writes use it: resolve once.
         new = geocode.with_areas(resolved).select("geohash", "areas").checkpoint()
-        new.where(F.size("areas") > 0).write.mode("append").parquet(cache_path)
-        new.where(F.size("areas") == 0).write.mode("append").parquet(empty_path)
+        upsert_keyed(new.where(F.size("areas") > 0), cache_path, keys, schema)
+        upsert_keyed(new.where(F.size("areas") == 0), empty_path, keys, schema)
 
     _run(log_stream.writeStream.foreachBatch(refresh), checkpoint)
-    return spark.read.parquet(cache_path)
+    return read_keyed(spark, cache_path, keys, schema)
 
 
 def identity_components_stream(log_stream: DataFrame, labels_path: str, checkpoint: str) -> DataFrame:
@@ -105,27 +97,23 @@ def identity_components_stream(log_stream: DataFrame, labels_path: str, checkpoi
     the new smallest id; labels only ever move to smaller ids.
     """
     spark = log_stream.sparkSession
-    schema = "id string, component string"
+    keys, schema = ["id"], "id string, component string"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        labels = read_keyed(spark, labels_path, schema)
+        labels = read_keyed(spark, labels_path, keys, schema)
         ids_b = identity.identity_ids(batch)
-        edges_b = identity.identity_edges(batch)
-        if labels is None:
-            changed = graph.connected_components(ids_b, edges_b)
-        else:
-            prior = labels.join(ids_b, "id", "left_semi")
-            g_edges = edges_b.unionByName(prior.select(F.col("id").alias("src"), F.col("component").alias("dst")))
-            comp_b = graph.connected_components(ids_b, g_edges).checkpoint(eager=True)
-            remap = comp_b.select(F.col("id").alias("_old"), F.col("component").alias("_new"))
-            moved = labels.join(remap, labels["component"] == remap["_old"]).where(
-                F.col("_new") != F.col("component")).select("id", F.col("_new").alias("component"))
-            fresh = comp_b.join(labels, "id", "left_anti")
-            changed = moved.unionByName(fresh).distinct()
-        upsert_keyed(changed, labels_path, ["id"], schema=schema)
+        prior = read_keyed(spark, labels_path, keys, schema, matching=ids_b)
+        links = identity.identity_edges(batch).unionByName(
+            prior.select(F.col("id").alias("src"), F.col("component").alias("dst")))
+        comp_b = graph.connected_components(ids_b, links).checkpoint(eager=True)
+        remap = comp_b.select(F.col("id").alias("_old"), F.col("component").alias("_new"))
+        moved = labels.join(remap, labels["component"] == remap["_old"]).where(
+            F.col("_new") != F.col("component")).select("id", F.col("_new").alias("component"))
+        fresh = comp_b.join(labels, "id", "left_anti")
+        upsert_keyed(moved.unionByName(fresh).distinct(), labels_path, keys, schema)
 
     _run(log_stream.writeStream.foreachBatch(merge), checkpoint)
-    return read_keyed(spark, labels_path, schema)
+    return read_keyed(spark, labels_path, keys, schema)
 
 
 def user_profiles_stream(log_stream: DataFrame, app_dict: DataFrame, stops: DataFrame, cache: DataFrame,
@@ -142,17 +130,17 @@ def user_profiles_stream(log_stream: DataFrame, app_dict: DataFrame, stops: Data
     area = geo.business_area_tags(cells, cache)
     tagged = tags.event_tags(log_stream, app_dict, stops, area)
     sums = tagged.groupBy("user_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
-    rows_schema = "user_id string, tag string, weight long"
-    if read_store(spark, store_path) is None and initial_store is not None:
-        upsert_cells(spark, initial_store.limit(0), store_path, initial_store)
+    keys, rows_schema = ["user_id", "tag"], "user_id string, tag string, weight long"
+    if initial_store is not None:
+        create_store(spark, initial_store, store_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; keep it rather than run the batch's plan twice.
         batch.persist()
         try:
-            upsert_keyed(batch, rows_path, ["user_id", "tag"], schema=rows_schema)
+            upsert_keyed(batch, rows_path, keys, rows_schema)
             users = batch.select("user_id").distinct()
-            current = read_keyed(spark, rows_path, rows_schema).join(users, "user_id", "left_semi")
+            current = read_keyed(spark, rows_path, keys, rows_schema, matching=users)
             upsert_cells(spark, profiles.profile_cells(current, day), store_path)
         finally:
             batch.unpersist()
