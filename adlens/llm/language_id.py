@@ -88,12 +88,9 @@ def windows_of(raw: bytes) -> np.ndarray:
 def train(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 3) -> dict:
     """Fit the network to labelled texts; the result holds its weights and the sorted labels."""
     rng, names = np.random.default_rng(seed), sorted(set(labels))
-    rows = [(w, names.index(label)) for text, label in zip(texts, labels) for w in windows_of(text.encode()) if w.all()]
-    if not rows:  # only texts shorter than a window
-        rows = [(w, names.index(label)) for text, label in zip(texts, labels) for w in windows_of(text.encode())]
+    rows = [(w, names.index(label)) for text, label in zip(texts, labels) for w in windows_of(text.encode())]
     data, target = np.stack([r[0] for r in rows]), np.array([r[1] for r in rows])
     by_label = [np.flatnonzero(target == i) for i in range(len(names))]
-    by_label = [i for i in by_label if len(i)]
     init = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     model = {"in_f": init(256, 3 * UNITS), "in_b": init(256, 3 * UNITS), "rec_f": init(UNITS, 3 * UNITS), "rec_b": init(UNITS, 3 * UNITS),
              "out": init(2 * UNITS, len(names)), "bias": np.zeros(len(names), np.float32)}
@@ -104,7 +101,9 @@ def train(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 3
         x, keep = data[pick].T, ([], [])
         p, states = position_probabilities(x, model, keep)
         p[:, np.arange(len(pick)), target[pick]] -= 1
-        p /= len(pick) * len(x) / 8
+        read = x > 0  # nothing is learned from the bytes that fill up a window
+        share = np.bincount(target[pick], read.sum(0), len(names))
+        p *= (read * (8 / len(names) / np.maximum(share, 1))[target[pick]])[..., None]
         g_states = p @ model["out"].T
         g = {"out": np.einsum("tbi,tbj->ij", states, p, optimize=True), "bias": p.sum((0, 1))}
         g["in_f"], g["rec_f"] = through_time(x, g_states[..., :UNITS], model["rec_f"], keep[0])

@@ -89,6 +89,17 @@ def test_language_of_held_out_texts(spark):
     assert [f[0] for f in found] == ["x", "y", "und", "und"]
 
 
+def test_a_language_with_short_texts_only_is_learned():
+    # Made-up languages; all texts of the third are shorter than a window.
+    def text(seed, letters, n):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    kinds = {"x": ("abcdefg", 60), "y": ("hijklmn", 60), "z": ("opqrstu", 5)}
+    rows = [(text(i, *kind), name) for i in range(40) for name, kind in kinds.items()]
+    model = language_id.train([r[0] for r in rows], [r[1] for r in rows], steps=60)
+    assert [f[0] for f in language_id.predict([text(900, *kind) for kind in kinds.values()], model)] == ["x", "y", "z"]
+
+
 def test_packing_fills_sequences(spark):
     bins, fill = packing.SumOfSquares(100), {}
     lengths = [random.Random(i).randint(1, 100) for i in range(2000)]
