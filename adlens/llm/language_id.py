@@ -149,13 +149,15 @@ def labelled_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: i
     return [r[1] for r in rows], [r[0] for r in rows]
 
 
-def with_language(docs: DataFrame, training: Column) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, learned from the rows where ``training`` holds; all other columns stay.
+def learned(docs: DataFrame) -> dict | None:
+    """The network fitted to the labelled texts among ``docs``; None if there are none."""
+    texts, labels = labelled_sample(docs)
+    return train(texts, labels) if texts else None
 
-    Without labelled texts to learn from, every document is ``und``.
-    """
-    texts, labels = labelled_sample(docs.where(training))
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts, labels) if texts else None)
+
+def with_language(docs: DataFrame, model: dict | None) -> DataFrame:
+    """Add ``lang_pred`` and ``score``; all other columns stay. Without a model, every document is ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
 
     def run(batches):
@@ -175,15 +177,31 @@ def held_out() -> Column:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Language of every document: doc_id, held_out, lang_pred, score."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out())
-    return with_language(docs, ~F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score")
-
-
-def keep_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents whose language is recognised: without a letter, or with a score under ``least``, they go."""
-    found = with_language(docs.withColumn("_fit", ~held_out()), F.col("_fit"))
-    clash = {"lang_pred", "score"} & set(docs.columns)
-    if clash:  # the caller's own columns of these names come back by key
-        own = docs.withColumn("_key", document_key())
-        keys = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(document_key().alias("_key"))
-        return own.join(keys, "_key", "left_semi").select(*docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    return with_language(docs, learned(docs.where("NOT held_out"))).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def least_score(docs: DataFrame, model: dict) -> float:
+    """The score under which a text is in none of the model's languages, from labelled texts it has not learned from.
+
+    An undecided network still gives its best language one part in as many as there are. The limit lies a quarter of
+    the way from there to the lowest score of the labelled texts, as rarer texts than those in the sample may score lower.
+    """
+    chance = 1 / len(model["names"])
+    lowest = min((score for _, score in predict(labelled_sample(docs)[0], model)), default=chance)
+    return chance + max(0.0, lowest - chance) / 4 - 1e-6
+
+
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised: without a letter, or with a score as low as by chance, they go.
+
+    Where no document is labelled there is nothing to recognise languages by, and every text with a letter stays.
+    """
+    model = learned(docs.where(~held_out())) or learned(docs)
+    if not model:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = with_language(docs, model)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(docs.where(held_out()), model))
+    if {"lang_pred", "score"} & set(docs.columns):  # the caller's own columns of these names come back by key
+        keys = found.where(known).select(document_key().alias("_key"))
+        return docs.withColumn("_key", document_key()).join(keys, "_key", "left_semi").select(*docs.columns)
+    return found.where(known).select(*docs.columns)

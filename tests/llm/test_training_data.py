@@ -100,6 +100,17 @@ def test_a_language_with_short_texts_only_is_learned():
     assert [f[0] for f in language_id.predict([text(900, *kind) for kind in kinds.values()], model)] == ["x", "y", "z"]
 
 
+def test_texts_stay_without_labels_and_with_many_languages(spark, monkeypatch):
+    texts = [words(i, 30) for i in range(20)] + ["12 !", None]
+    docs = documents(spark, texts)
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language_id.keep_known_languages(bare).collect()} == set(range(20))
+    # The same letters under five labels: the network can't tell them apart, so all scores are near one in five.
+    alike = docs.withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 5))
+    monkeypatch.setattr(language_id, "train", lambda texts, labels, fit=language_id.train: fit(texts, labels, 20))
+    assert {r.doc_id for r in language_id.keep_known_languages(alike).collect()} == set(range(20))
+
+
 def test_packing_fills_sequences(spark):
     bins, fill = packing.SumOfSquares(100), {}
     lengths = [random.Random(i).randint(1, 100) for i in range(2000)]
