@@ -4,8 +4,8 @@ Each vector starts with the nearest it finds in a few random cells. Then, round
 vector, in both directions, are brought together and compared with each other: a neighbour's neighbour is likely
 a neighbour too. A search walks the graph greedily from the query's own place and expands the nearest vectors it has seen.
 
-The graph compares vectors as 8-bit codes, lengthened by one component that gives all the same norm, so the nearest
-codes have the largest inner products. The vectors found are ranked by the original ones in double precision.
+The graph compares directions as 8-bit codes, and each vector keeps its own length beside its code, so one very long
+vector costs the others no precision. The vectors found are ranked by the original ones in double precision.
 Equal vectors are one node, so thousands of copies cost no more than one.
 """
 
@@ -26,12 +26,12 @@ NEIGHBOURS = 30
 REVERSE = 20
 CELL = 2048
 CELL_RUNS = 18
-# Descent ends when a round raises the sum of all similarities by less than this share.
-LEAST_GAIN = 0.002
+# Descent ends when a round replaces less than this share of all neighbours.
+LEAST_NEW = 0.02
 SEARCH_ROUNDS = 3
 EXPANDED = 16
 BEAM = 64
-PAIR = "struct<minus:int,node:long>"
+PAIR = "struct<minus:float,node:long>"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def lists(rows: np.ndarray, minus: np.ndarray, node: np.ndarray, count: int) ->
     """An array column from entries sorted by row."""
     ends = np.append(0, np.cumsum(np.bincount(rows, minlength=count))).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
-        [pa.array(minus.astype(np.int32)), pa.array(node.astype(np.int64))], ["minus", "node"]))
+        [pa.array(minus.astype(np.float32)), pa.array(node.astype(np.int64))], ["minus", "node"]))
 
 
 def merged(column: str, size: int):
@@ -59,12 +59,12 @@ def compare_members(groups: DataFrame, most: int) -> DataFrame:
         for batch in batches:
             members = batch.column("members")
             ends, values = members.offsets.to_numpy(), members.values
-            node, floor = values.field("node").to_numpy(), values.field("floor").to_numpy()
+            node, scale, floor = (values.field(c).to_numpy() for c in ("node", "scale", "floor"))
             code = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(node), -1).astype(np.float32)
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 if b - a < 2:
                     continue
-                score = code[a:b] @ code[a:b].T
+                score = code[a:b] @ code[a:b].T * scale[a:b]
                 np.fill_diagonal(score, -np.inf)
                 k = min(most, b - a - 1)
                 best = np.argpartition(-score, k - 1, axis=1)[:, :k]
@@ -90,22 +90,25 @@ def compare_members(groups: DataFrame, most: int) -> DataFrame:
     return groups.select("members").mapInArrow(joined, f"node long, found array<{PAIR}>")
 
 
-def codes(nodes: DataFrame, width: int, norm: float, bits: int) -> DataFrame:
-    """Add each node's 8-bit code and its random cells, one for each run."""
-    planes = np.random.default_rng(5).normal(size=(width + 1, CELL_RUNS * bits)) if bits else None
+def codes(nodes: DataFrame, width: int, largest: float, bits: int) -> DataFrame:
+    """Each node's direction as an 8-bit code, its length as a share of ``largest``, and its random cells, one for each run."""
+    planes = np.random.default_rng(5).normal(size=(width, CELL_RUNS * bits)) if bits else None
 
     def run(batches):
         for batch in batches:
-            v = batch.column("v").values.to_numpy().reshape(len(batch), width) / norm
-            v = np.hstack([v, np.sqrt(np.maximum(0, 1 - (v * v).sum(1)))[:, None]])
+            v = batch.column("v").values.to_numpy().reshape(len(batch), width)
+            most = np.abs(v).max(1, keepdims=True)  # divided out first, so that no square is too large or too small
+            v = v / most
+            norm = np.sqrt((v * v).sum(1, keepdims=True))
+            v, scale = v / norm, (most / largest * norm)[:, 0].astype(np.float32)
             side = (v @ planes > 0).reshape(len(v), CELL_RUNS, bits) @ (1 << np.arange(bits)) if bits else np.zeros((len(v), CELL_RUNS), int)
             cells = pa.ListArray.from_arrays(np.arange(len(v) + 1, dtype=np.int32) * CELL_RUNS, pa.array(side.reshape(-1).astype(np.int64)))
             # Components of up to four times the usual size fit the 8 bits; larger ones are cut off.
             code = np.clip(np.round(v * 127 * max(1.0, math.sqrt(width) / 4)), -127, 127).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in code], pa.binary()), cells],
-                                             ["node", "code", "cells"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in code], pa.binary()),
+                                              pa.array(scale), cells], ["node", "code", "scale", "cells"])
 
-    return nodes.select("node", "v").mapInArrow(run, "node long, code binary, cells array<long>")
+    return nodes.select("node", "v").mapInArrow(run, "node long, code binary, scale float, cells array<long>")
 
 
 def pools(graph: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -115,30 +118,31 @@ def pools(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     back = edges.withColumn("rank", rank).where(F.col("rank") <= REVERSE).select(F.col("other").alias("center"), "node")
     both = edges.select(F.col("node").alias("center"), F.col("other").alias("node")).unionByName(back).distinct() \
         .unionByName(graph.select(F.col("node").alias("center"), "node"))
-    floor = graph.select("node", F.when(F.size("near") < NEIGHBOURS, -(2**31) + 1).otherwise(
+    floor = graph.select("node", F.when(F.size("near") < NEIGHBOURS, float("-inf")).otherwise(
         -F.element_at("near", -1)["minus"]).cast("float").alias("floor"))
-    return both.join(vectors.select("node", "code").join(floor, "node"), "node").groupBy("center").agg(
-        F.collect_list(F.struct("node", "code", "floor")).alias("members"))
+    return both.join(vectors.select("node", "code", "scale").join(floor, "node"), "node").groupBy("center").agg(
+        F.collect_list(F.struct("node", "code", "scale", "floor")).alias("members"))
 
 
-def build_graph(vectors: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
-    """Each node's nearest nodes found by NN-descent: node, near. ``vectors`` is a stored table of node, code, cells."""
-    placed = vectors.select("node", "code", F.posexplode("cells").alias("run", "cell"))
+def build_graph(vectors: DataFrame, least_new: float = LEAST_NEW) -> DataFrame:
+    """Each node's nearest nodes found by NN-descent: node, near. ``vectors`` is a stored table of node, code, scale, cells."""
+    placed = vectors.select("node", "code", "scale", F.posexplode("cells").alias("run", "cell"))
     sizes = placed.groupBy("run", "cell").agg(F.count("*").alias("size"))
     # A crowded cell is dealt out at random; the rounds that follow bring together what this parts.
     part = F.pmod(F.xxhash64("node", "run"), F.ceil(F.col("size") / CELL))
     cells = placed.join(sizes, ["run", "cell"]).groupBy("run", "cell", part.alias("part")).agg(
-        F.collect_list(F.struct("node", "code", F.lit(float(-(2**31))).cast("float").alias("floor"))).alias("members"))
+        F.collect_list(F.struct("node", "code", "scale", F.lit(float("-inf")).cast("float").alias("floor"))).alias("members"))
     found = compare_members(cells, NEIGHBOURS // 3)
     empty = vectors.select("node", F.array().cast(f"array<{PAIR}>").alias("found"))
     graph = stored(found.unionByName(empty).groupBy("node").agg(merged("found", NEIGHBOURS).alias("near")), "graph")
-    similarity = lambda: graph.agg(F.sum(F.aggregate("near", F.lit(0).cast("long"), lambda t, x: t - x["minus"]))).first()[0] or 0
-    before, now = None, similarity()
-    while before is None or now - before > least_gain * abs(now):
-        better = compare_members(pools(graph, vectors), NEIGHBOURS // 3)
-        graph = stored(better.unionByName(graph.withColumnRenamed("near", "found")).groupBy("node").agg(
-            merged("found", NEIGHBOURS).alias("near")), "graph")
-        before, now = now, similarity()
+    # New neighbours are counted on a sample of about 16,000 nodes, or on all if there are fewer.
+    counted = F.pmod("node", F.lit(max(1, vectors.count() >> 14))) == 0
+    ids, new = F.transform("near", lambda x: x["node"]), 1.0
+    while new > least_new:
+        better = compare_members(pools(graph, vectors), NEIGHBOURS // 3).withColumn("old", F.lit(None).cast("array<long>"))
+        before = graph.select("node", F.col("near").alias("found"), F.when(counted, ids).alias("old"))
+        graph = stored(better.unionByName(before).groupBy("node").agg(merged("found", NEIGHBOURS).alias("near"), F.max("old").alias("old")), "graph")
+        new = graph.where("old IS NOT NULL").agg(F.sum(F.size(F.array_except(ids, "old"))) / F.sum(F.size("near"))).first()[0] or 0
     return graph
 
 
@@ -151,8 +155,7 @@ def walk(starts: DataFrame, graph_pools: DataFrame, rounds: int = SEARCH_ROUNDS)
             row = np.repeat(np.arange(len(batch)), np.diff(ends))
             code = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(row), -1).astype(np.float32)
             query = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.int8).reshape(len(batch), -1).astype(np.float32)
-            query[:, -1] = 0  # the added component is for the graph; without it, scores follow the inner product
-            score = np.einsum("ij,ij->i", code, query[row])
+            score = np.einsum("ij,ij->i", code, query[row]) * values.field("scale").to_numpy()
             yield pa.RecordBatch.from_arrays([batch.column("query"), lists(row, -score, values.field("node").to_numpy(), len(batch))],
                                              ["query", "found"])
 
@@ -175,8 +178,8 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     once, with its smallest vector. Fewer than ``k`` others: all of them.
     """
     spark = vectors.sparkSession
-    width, norm = vectors.agg(F.max(F.size("v")), F.sqrt(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))).first()
-    if not norm:
+    width, largest = vectors.agg(F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))).first()
+    if not largest:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = stored(vectors.where(F.exists("v", lambda x: x != 0)).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn(
         "v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v")))).withColumn("node", F.xxhash64("v")), "vectors")
@@ -185,7 +188,7 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     nodes = stored(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).groupBy("node").agg(
         F.min("v").alias("v"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "nodes")
     count = nodes.count()
-    coded = stored(codes(nodes, width, norm, max(0, math.ceil(math.log2(max(1, count / CELL))))), "codes")
+    coded = stored(codes(nodes, width, largest, max(0, math.ceil(math.log2(max(1, count / CELL))))), "codes")
     graph_pools = stored(pools(build_graph(coded), coded), "pools")
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "node", F.col("v").alias("q"))
     beams = walk(queries.select("node").distinct().join(coded, "node").select(F.col("node").alias("query"), "code"), graph_pools)

@@ -141,3 +141,17 @@ def test_searches_find_the_nearest_with_ties_to_smaller_ids(spark):
     assert {(r.query_id, r.rank, r.vec_id) for r in exact_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, 5).collect()} == want
     found = {(r.query_id, r.rank, r.vec_id) for r in neighbour_graph.nearest(vectors, F.col("vec_id") % 20 == 0, 5).collect()}
     assert len({(q, v) for q, _, v in found} & {(q, v) for q, _, v in want}) >= 0.9 * len(want)
+
+
+def test_a_very_long_vector_does_not_hide_the_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "CELL", 64)
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(100, 24))[rng.integers(0, 100, 6000)] + 0.4 * rng.normal(size=(6000, 24))
+    v *= rng.lognormal(0, 0.4, (6000, 1))
+    v[7] *= 1000
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, v array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbour_graph.nearest(vectors, F.col("vec_id") % 20 == 0, 10).collect()}
+    score = v[::20] @ v.T
+    score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-score, 1)[:, :10]) for i in row}
+    assert len(found & want) >= 0.9 * len(want)
