@@ -1,8 +1,8 @@
 """Remove blocks of lines that repeat across or within documents, with SQL functions alone.
 
-A rolling hash over each line and the one before it marks a line as a possible end of a block; the first
-of several marked lines in a row is taken. So blocks have at least two lines, and a passage of lines is
-cut alike wherever it stands. Blocks with equal hashes are compared byte by byte before any is removed.
+Every line with text and the next one form a pair, together with the blank lines between them. A repeated block of
+lines is a run of repeated pairs, so it is found whole, wherever it stands and however short it is. A single line that
+repeats is no block. Pairs with equal hashes are compared byte by byte before any is removed.
 """
 
 from __future__ import annotations
@@ -14,36 +14,38 @@ from adlens.llm.documents import document_key, with_text
 from adlens.session import work_path
 from adlens.sources.tables import read_table
 
-# Every other line, on average, may end a block; about four lines make one.
-END_ONE_IN = 2
-
-
-def line_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of at least two lines: key, first line (from 1), lines, digest, body. ``docs`` has key and text."""
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Pairs of successive lines with text: key, first line (from 1), lines, digest. ``docs`` has key and text."""
     lines = docs.where("text IS NOT NULL").select("key", F.split("text", "\n").alias("l"))
-    hashed = lines.select("key", "l", F.transform("l", lambda x: F.xxhash64(x)).alias("h")).where(F.size("l") > 1)
-    ends_here = lambda i: F.pmod(F.xxhash64(F.get("h", i - 2), F.get("h", i - 1)), F.lit(END_ONE_IN)) == 0
-    ends = F.filter(F.sequence(F.lit(2), F.size("h")), lambda i: (i == F.size("h")) | (ends_here(i) & ((i == 2) | ~ends_here(i - 1))))
-    cut = hashed.select("key", "l", "h", ends.alias("ends")).select(
-        "key", "l", "h", F.explode(F.zip_with(F.concat(F.array(F.lit(0)), "ends"), "ends", lambda a, b: F.struct(
-            (a + 1).alias("first"), (b - a).alias("lines")))).alias("b")).where("b.lines > 1")
-    part = lambda c: F.slice(c, F.col("b.first"), F.col("b.lines"))
-    return cut.select("key", "b.first", "b.lines", F.xxhash64(part("h")).alias("digest"), F.array_join(part("l"), "\n").alias("body"))
+    filled = lines.select("key", "l", F.filter(F.sequence(F.lit(1), F.size("l")), lambda i: F.get("l", i - 1).rlike(r"\S")).alias("at"))
+    count = F.greatest(F.size("at") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("at", 1, count), F.slice("at", 2, count), lambda a, b: F.struct(
+        a.alias("first"), (b - a + 1).alias("lines"), F.xxhash64(F.slice("l", a, b - a + 1)).alias("digest")))
+    # A plain explode would work out all pairs twice, first to see whether there are any.
+    return filled.select("key", F.explode_outer(pairs).alias("p")).where("p IS NOT NULL").select("key", "p.*")
 
 
 def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """The documents without repeated blocks of lines: same rows and columns, ``text`` and ``n_chars`` up to date.
 
-    Of equal blocks the one with the smallest document key stays. Repeated rows count as one document and keep
+    Of equal pairs of lines the one with the smallest document key stays, so the first place of each line does. Repeated rows count as one document and keep
     the same text. Null texts and texts of one line stay as they are.
     """
     spark = docs.sparkSession
     keyed = docs.withColumn("_key", document_key())
-    blocks = line_blocks(keyed.select(F.col("_key").alias("key"), F.col("text").cast("string")))
+    texts = keyed.select(F.col("_key").alias("key"), F.col("text").cast("string"))
+    path = work_path(spark, "line-pairs")
+    line_pairs(texts).write.parquet(path)
+    pairs = spark.read.parquet(path)
     place = F.struct("key", "first")
-    seen = blocks.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").drop("last")
-    path = work_path(spark, "repeated-blocks")
-    blocks.join(seen, "digest").write.parquet(path)
+    seen = pairs.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").drop("last")
+    marks = pairs.join(seen, "digest").groupBy("key").agg(F.collect_set(F.struct("first", "lines", "digest", "kept")).alias("marks"))
+    # Only pairs with repeated hashes get their text.
+    with_body = F.transform("marks", lambda m: F.struct(m["first"].alias("first"), m["lines"].alias("lines"), m["digest"].alias("digest"),
+                                                        m["kept"].alias("kept"), F.array_join(F.slice("l", m["first"], m["lines"]), "\n").alias("body")))
+    path = work_path(spark, "repeated-pairs")
+    texts.join(marks, "key").select("key", "marks", F.split("text", "\n").alias("l")).select("key", F.explode_outer(with_body).alias("p")) \
+        .select("key", "p.*").write.parquet(path)
     repeated = spark.read.parquet(path)
     kept = repeated.where(place == F.col("kept")).select("digest", F.col("body").alias("kept_body")).distinct()
     # Equal bytes, not just equal hashes, decide; both sides are joined by hash.

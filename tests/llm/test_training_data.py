@@ -69,6 +69,18 @@ def test_a_block_of_lines_stays_in_one_place(spark):
     assert all(words(i + 100, 5) in out[i] for i in range(3))
 
 
+def test_short_blocks_of_lines_go_whole(spark):
+    lines = lambda seed, n: [words(seed * 100 + i, 6) for i in range(n)]
+    blocks = [lines(i, 2 + i % 5) for i in range(30)]
+    texts = ["\n".join(lines(100 + 2 * i + j, 3) + b + lines(200 + 2 * i + j, 3)) for i, b in enumerate(blocks) for j in (0, 1)]
+    texts += [f"{words(i, 7)}\n\nthe same line\n\n{words(i + 1, 8)}" for i in (9001, 9003)]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_blocks(documents(spark, texts)).collect()}
+    for i, b in enumerate(blocks):
+        cut, whole = sorted((out[2 * i], out[2 * i + 1]), key=len)
+        assert whole in texts and len(cut.split("\n")) == 6 and not set(b) & set(cut.split("\n"))
+    assert [out[60], out[61]] == texts[60:]
+
+
 def test_near_duplicate_links_equal_brute_force(spark):
     base = words(1, 120).split()
     texts = [" ".join(base[:i] + ["x"] + base[i + 1:]) for i in range(0, 110, 10)] + [" ".join(base)] * 2 + [words(i, 50) for i in range(2, 9)]
