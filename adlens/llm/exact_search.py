@@ -12,7 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.session import work_path
@@ -24,10 +24,10 @@ BROADCAST_BYTES = 32 << 20
 FAN_IN = 16
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows as (vec_id, v array<double>), without null vectors and those with null or non-finite components."""
+def usable_vectors(vectors: DataFrame, *others: Column) -> DataFrame:
+    """Rows as (vec_id, v array<double>, others), without null vectors and those with null or non-finite components."""
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v")).where(
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), *others).where(
         F.col("v").isNotNull() & F.col("vec_id").isNotNull() & ~F.coalesce(bad, F.lit(True)))
 
 
@@ -51,8 +51,8 @@ def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray,
     return r, ids[c], score[r, c]
 
 
-def matrices(vectors: DataFrame, rows: int, dtype: type) -> DataFrame:
-    """Vectors as matrices of up to ``rows`` rows of one width: width, ids, data."""
+def matrices(vectors: DataFrame, rows: int, dtype: type, numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Vectors as matrices of up to ``rows`` rows of one width: width, ids, data, and the whole numbers in other columns."""
     def run(batches):
         for batch in batches:
             frame = batch.to_pandas()
@@ -62,9 +62,27 @@ def matrices(vectors: DataFrame, rows: int, dtype: type) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "width": pa.array([width], pa.int32()),
                         "ids": pa.array([some["vec_id"].to_numpy(np.int64).tobytes()], pa.binary()),
+                        **{c: pa.array([some[c].to_numpy(np.int64).tobytes()], pa.binary()) for c in numbers},
                         "data": pa.array([np.concatenate([*some["v"], []]).astype(dtype).tobytes()], pa.binary())})
 
-    return vectors.select("vec_id", "v").mapInArrow(run, "width int, ids binary, data binary")
+    schema = ", ".join(["width int, ids binary", *(f"{c} binary" for c in numbers), "data binary"])
+    return vectors.select("vec_id", "v", *numbers).mapInArrow(run, schema)
+
+
+def every_meeting(blocks: DataFrame, tiles: DataFrame, tile_bytes: int, vectors: int) -> DataFrame:
+    """Join every block with every tile of the same width. The plan has one size, however many there are.
+
+    Tiles of a few MB in all go to every task. More are dealt into groups of that size and the blocks into parts, and
+    each part meets each group in a key of its own.
+    """
+    groups = max(1, -(-tile_bytes // BROADCAST_BYTES))
+    if groups == 1:
+        return blocks.join(F.broadcast(tiles), "width")
+    parts = max(1, vectors // (16 * BLOCK_ROWS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    one_of = lambda ids, n: F.pmod(F.xxhash64(ids), F.lit(n)).cast("int")
+    return blocks.withColumn("part", one_of("ids", parts)).withColumn("group", every(groups)).join(
+        tiles.withColumn("group", one_of("query_ids", groups)).withColumn("part", every(parts)), ["width", "group", "part"]).drop("group", "part")
 
 
 def merge_lists(lists: DataFrame, k: int, levels: int) -> DataFrame:
@@ -80,15 +98,16 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, integers: bool = False
 
     Both tables hold (vec_id, v) with finite components, as ``usable_vectors`` gives them. A query never
     finds its own id. With ``integers``, components are whole numbers and scores are exact. A vector of
-    another width than a query's is no candidate for it. Repeated ids count as separate vectors.
+    another width than a query's is no candidate for it. Vectors that repeat an id are candidates of their own, but
+    an id is one query, with the smallest of its vectors.
     """
     spark, dtype = queries.sparkSession, np.int64 if integers else np.float64
     path = work_path(spark, "query-tiles")
-    matrices(queries, TILE_ROWS, dtype).withColumnsRenamed({"ids": "query_ids", "data": "query_data"}).write.parquet(path)
+    matrices(queries.groupBy("vec_id").agg(F.min("v").alias("v")), TILE_ROWS, dtype).withColumnsRenamed({"ids": "query_ids", "data": "query_data"}).write.parquet(path)
     tiles = spark.read.parquet(path)
     size = tiles.agg(F.sum(F.length("query_data") + F.length("query_ids"))).first()[0] or 0
-    groups = max(1, -(-size // BROADCAST_BYTES))
-    levels = max(1, math.ceil(math.log(vectors.count() / BLOCK_ROWS + 2, FAN_IN)))
+    count = vectors.count()
+    levels = max(1, math.ceil(math.log(count / BLOCK_ROWS + 2, FAN_IN)))
     blocks = matrices(vectors, BLOCK_ROWS, dtype)
 
     def run(batches):
@@ -104,12 +123,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, integers: bool = False
                     [pa.array(q_ids), pa.array(np.full(len(q_ids), zlib.crc32(row["ids"]))), top], ["query_id", "part", "top"])
 
     kind = "long" if integers else "double"
-    lists = None
-    for group in range(groups):  # each group of tiles fits into memory, so it can be broadcast
-        some = tiles.where(F.pmod(F.xxhash64("query_ids"), F.lit(groups)) == group)
-        part = blocks.join(F.broadcast(some), "width").mapInArrow(
-            run, f"query_id long, part long, top array<struct<minus:{kind},vec_id:long>>")
-        lists = part if lists is None else lists.union(part)
+    lists = every_meeting(blocks, tiles, size, count).mapInArrow(
+        run, f"query_id long, part long, top array<struct<minus:{kind},vec_id:long>>")
     return merge_lists(lists, k, levels).select("query_id", F.posexplode("top").alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.minus")).alias("score"))
 
