@@ -37,3 +37,23 @@ def geohash(lat: Column, lon: Column, precision: int = 6) -> Column:
         for k in range(precision)
     ]
     return F.concat(*chars)
+
+
+def geohash_centre(cell: Column, precision: int = 6) -> tuple[Column, Column]:
+    """(lat, lon) of the middle of a valid cell of ``precision`` characters."""
+    # A character has three bits of one coordinate and two of the other; longitude has three in the first, third and so on.
+    three = "".join(str(d >> 2 & 4 | d >> 1 & 2 | d & 1) for d in range(32))
+    two = "".join(str(d >> 2 & 2 | d >> 1 & 1) for d in range(32))
+
+    def middle(longer: int, low: float, span: float) -> Column:
+        """The share of ``span`` up to the middle of the cell; ``longer`` is the first character with three bits."""
+        value, bits = F.lit(0.5), sum(3 if k % 2 == longer else 2 for k in range(precision))
+        left = bits
+        for k in range(precision):
+            wide = k % 2 == longer
+            left -= 3 if wide else 2
+            digit = F.translate(F.substring(cell, k + 1, 1), GEOHASH_ALPHABET, three if wide else two)
+            value = value + digit.cast("int") * 2 ** left
+        return value * (span / 2 ** bits) + low
+
+    return middle(1, -90.0, 180.0), middle(0, -180.0, 360.0)

@@ -11,7 +11,7 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{205F}\\x{3000}]"
 )
-BLANK_PATTERN = f"^{WHITESPACE_CLASS}*$"
+BLANK_PATTERN = f"^{WHITESPACE_CLASS}*\\z"  # "$" would also match before a last line break, such as U+0085
 
 
 def is_blank(c: Column) -> Column:

@@ -8,13 +8,14 @@ cells never change.
 
 from __future__ import annotations
 
+import math
 from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash
+from adlens.functions.geohash import GEOHASH_ALPHABET, geohash, geohash_centre
 from adlens.functions.numbers import parse_double
 from adlens.operators.geocode import with_areas
 from adlens.operators.joins import bounded_broadcast
@@ -107,3 +108,38 @@ def cache_hit_rate(cells: DataFrame, cache: DataFrame) -> DataFrame:
         F.count("_cell").alias("hits"),
     )
     return agg.withColumn("hit_rate", F.col("hits") / F.col("events"))
+
+
+EARTH_RADIUS_M = 6_371_000
+METRES_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_M / 360
+
+
+def nearest_known_cells(cells: DataFrame, cache: DataFrame, within_m: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The nearest cached cell with an area name for each other cell: geohash, near_geohash, distance_m, areas.
+
+    Distances are those of the cells' centres on a sphere, in whole metres; ties go to the smaller cell name. Nothing within
+    ``within_m`` metres leaves the last three columns null.
+
+    The map is cut into rectangles at least that wide and high, so the nearest cell stands in a cell's own rectangle or one of
+    the eight around it. A rectangle holds a fixed number of cells, so the work grows with the number of cells alone.
+    ``store`` keeps the cells' centres, which are used many times over.
+    """
+    height = within_m / METRES_PER_DEGREE
+    width = height / math.cos(math.radians(CHINA_BBOX[3] + 1))  # located events lie no further north
+
+    def placed(df: DataFrame) -> DataFrame:
+        lat, lon = geohash_centre(F.col("geohash"), GEOHASH_PRECISION)
+        return store(df.withColumns({"lat": lat, "lon": lon})).withColumns({"row": F.floor(F.col("lat") / height), "column": F.floor(F.col("lon") / width)})
+
+    valid = f"^[{GEOHASH_ALPHABET}]{{{GEOHASH_PRECISION}}}\\z"
+    known = cache.where(F.col("geohash").rlike(valid)).select("geohash", F.filter("areas", lambda a: a.isNotNull()).alias("areas")) \
+        .where(F.size("areas") > 0)
+    unknown = cells.select("geohash").distinct().join(known, "geohash", "left_anti")
+    around = lambda c: F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1))
+    near = placed(known).withColumnsRenamed({"geohash": "near_geohash", "lat": "near_lat", "lon": "near_lon"}) \
+        .withColumn("row", around("row")).withColumn("column", around("column"))
+    half = lambda c: F.pow(F.sin(F.radians(F.col(c) - F.col(f"near_{c}")) / 2), 2)
+    angle = 2 * F.asin(F.sqrt(half("lat") + F.cos(F.radians("lat")) * F.cos(F.radians("near_lat")) * half("lon")))
+    found = placed(unknown).join(near, ["row", "column"]).withColumn("metres", angle * EARTH_RADIUS_M).where(F.col("metres") <= within_m)
+    best = found.groupBy("geohash").agg(F.min(F.struct(F.round("metres").cast("long").alias("distance_m"), "near_geohash", "areas")).alias("b"))
+    return unknown.join(best, "geohash", "left").select("geohash", "b.near_geohash", "b.distance_m", "b.areas")

@@ -7,6 +7,8 @@ wrong kind is skipped row by row instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -29,22 +31,33 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def with_document(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc``: the document as a VARIANT, null when the text is not a single JSON object.
+def with_object(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``object``: the text as a VARIANT, null when it is not a single JSON object. Of a repeated member the last counts.
 
-    A document whose only member is ``response`` holding an object is unwrapped. Each step is a projection of its
-    own that uses the one before it more than once, so Spark keeps them apart and parses a body once.
+    Each step is a projection of its own that uses the one before it more than once, so Spark keeps them apart and parses
+    a body once.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As the first of exactly two array elements, the text must be one whole JSON value, whatever white space is around it.
-    both, whole, obj, inner = (F.col(c) for c in ("_both", "_whole", "_object", "_inner"))
-    only_member = F.map_keys(_vget(obj, "$", "map<string,variant>")) == F.array(F.lit("response"))
+    both, whole = F.col("_both"), F.col("_whole")
     return (responses
             .withColumn("_both", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]'))))
             .withColumn("_whole", F.when((_vget(both, "$[1]", "string") == END_MARK) & _vget(both, "$[2]").isNull(), _vget(both, "$[0]")))
-            .withColumn("_object", F.when(_is_object(whole), whole))
+            .withColumn("object", F.when(_is_object(whole), whole))
+            .drop("_both", "_whole"))
+
+
+def with_document(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``doc``: the document as a VARIANT, null when the text is not a single JSON object.
+
+    A document whose only member is ``response`` holding an object is unwrapped.
+    """
+    obj, inner = F.col("object"), F.col("_inner")
+    only_member = F.map_keys(_vget(obj, "$", "map<string,variant>")) == F.array(F.lit("response"))
+    return (with_object(responses, body)
             .withColumn("_inner", F.when(only_member, _vget(obj, "$.response")))
             .withColumn("doc", F.when(_is_object(inner), inner).otherwise(obj))
-            .drop("_both", "_whole", "_object", "_inner"))
+            .drop("object", "_inner"))
 
 
 def status_ok(doc: Column) -> Column:
@@ -135,3 +148,32 @@ def regeocode_projection(responses: DataFrame, schema: StructType) -> DataFrame:
     nested = "regeocode" in schema.names and isinstance(schema["regeocode"].dataType, (StructType, ArrayType))
     return responses.select("resp_id", member("status").cast("string").alias("status"),
                             (F.to_json(place) if nested else place.cast("string")).alias("regeocode"))
+
+
+# Kinds of a JSON value by how its VARIANT kind begins; all other kinds are numbers.
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def schema_profile(responses: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every field path of the documents with the types found there: path, type, n (values), bodies (documents with one).
+
+    Members are joined by dots, and ``[]`` stands for the elements of an array. The documents are walked level by level: each
+    step opens all objects and arrays of one depth, and ``store`` keeps its rows (by writing a table, say), so a body is parsed once.
+    """
+    level = with_object(responses).where("object IS NOT NULL").select("resp_id", F.lit("").alias("path"), F.col("object").alias("value"))
+    counts = None
+    while True:
+        value, members = F.col("value"), F.map_entries(_vget(F.col("value"), "$", "map<string,variant>"))
+        dot = F.when(F.col("path") == "", "").otherwise(".")
+        children = F.coalesce(
+            F.transform(members, lambda m: F.struct(F.concat("path", dot, m["key"]).alias("path"), m["value"].alias("value"))),
+            F.transform(_vget(value, "$", "array<variant>"), lambda v: F.struct(F.concat("path", F.lit("[]")).alias("path"), v.alias("value"))))
+        kind = _kind(F.col("value"))
+        named = F.coalesce(*[F.when(kind.startswith(k), F.lit(t)) for k, t in JSON_TYPES.items()], F.when(F.col("value").isNull(), "null"), F.lit("number"))
+        level = store(level.select("resp_id", F.inline(children)).withColumn("type", named))
+        found = level.groupBy("path", "type", "resp_id").agg(F.count("*").alias("n")).groupBy("path", "type").agg(
+            F.sum("n").alias("n"), F.count("*").alias("bodies"))
+        counts = found if counts is None else counts.unionAll(found)
+        level = level.where("type IN ('object', 'array')")
+        if level.isEmpty():
+            return counts.groupBy("path", "type").agg(F.sum("n").alias("n"), F.sum("bodies").alias("bodies"))

@@ -6,8 +6,9 @@ vertex in O(log^2 n) rounds, where label propagation needs as many rounds as the
 
 Text ids are replaced by numbers in the same order first, so rounds shuffle numbers only. Each
 round takes two grouped minima, combined in each task before the shuffle, and joins them back to the
-links. The minima are checkpointed before their join: both sides of it are then plain
-shuffles, so adaptive execution can split the partition that holds a hub (a placeholder id shared by many devices).
+links. The minima are stored before their join: both sides of it are then plain shuffles, so adaptive execution can
+split the partition that holds a hub (a placeholder id shared by many devices). Every step is written as a table in the
+shared work folder, so a round costs the same whether it is the first or the last, and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from adlens.session import ensure_checkpoint_dir
+from adlens.session import work_path
+from adlens.sinks.writers import materialize
+
+
+def stored(df: DataFrame) -> DataFrame:
+    return materialize(df, work_path(df.sparkSession, "graph"))
 
 
 def with_minimum(links: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``m``, the smallest ``value`` among the links with the same ``key``."""
-    mins = links.groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("m")).checkpoint()
+    mins = stored(links.groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("m")))
     return links.join(mins, links[key] == mins["_key"]).drop("_key")
 
 
@@ -50,7 +56,7 @@ def star_edges(edges: DataFrame) -> DataFrame:
     """
     before, now = None, _fingerprint(edges)
     while before != now:
-        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+        edges = stored(_small_star(stored(_large_star(edges))))
         before, now = now, _fingerprint(edges)
     return edges
 
@@ -62,10 +68,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     ``vertices`` may omit edge endpoints; every endpoint is a vertex too. A vertex with no
     edge labels itself.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     # With a null at one end, both functions give the other end: a vertex linked to itself.
-    pairs = edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")) \
-        .where("src IS NOT NULL").distinct().checkpoint()
+    pairs = stored(edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
+                   .where("src IS NOT NULL").distinct())
     ids = vertices.select(F.col(id_col).alias("id")).unionByName(
         pairs.select(F.explode(F.array("src", "dst")).alias("id"))).where("id IS NOT NULL").distinct()
     links = pairs.where("src != dst")
@@ -73,10 +78,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
         stars = star_edges(links)
         return ids.join(stars, ids["id"] == stars["src"], "left").select("id", F.coalesce("dst", "id").alias("component"))
 
-    numbered = ids.sort("id").withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    numbered = stored(ids.sort("id").withColumn("n", F.monotonically_increasing_id()))
     number_of = lambda end, n: numbered.select(F.col("id").alias(end), F.col("n").alias(n))
-    stars = star_edges(links.join(number_of("src", "a"), "src").join(number_of("dst", "b"), "dst")
-                       .select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint())
+    stars = star_edges(stored(links.join(number_of("src", "a"), "src").join(number_of("dst", "b"), "dst")
+                              .select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     labels = numbered.join(stars, numbered["n"] == stars["src"], "left").select("id", F.coalesce("dst", "n").alias("label"))
     return labels.join(number_of("component", "label"), "label").select("id", "component")
 

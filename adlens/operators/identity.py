@@ -6,10 +6,12 @@ to all of its ids. Its connected components are the merged users.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import all_user_ids
+from adlens.functions.ids import ID_FAMILIES, ID_FORMS, all_user_ids
 
 
 def with_user_ids(log: DataFrame) -> DataFrame:
@@ -57,3 +59,43 @@ def unified_profiles(vertices: DataFrame, components: DataFrame) -> DataFrame:
     per_id = vertices.groupBy("id", "tag").agg(F.sum("weight").alias("w"))
     joined = per_id.join(components, "id", "inner")
     return joined.groupBy("component", "tag").agg(F.sum("w").cast("long").alias("weight"))
+
+
+def family_id(user_id: str) -> F.Column:
+    """A primary user id in the form that ``all_user_ids`` gives it: without the md5 or sha1 in its prefix."""
+    hashed = "|".join(prefix for _, prefix in ID_FAMILIES)
+    return F.regexp_replace(user_id, f"^({hashed})({'|'.join(form for form in ID_FORMS if form)})", "$1")
+
+
+def profile_history(stored: DataFrame, components: DataFrame) -> DataFrame:
+    """One long-term profile per person: owner, tag, weight (over all days and devices), first_day, last_day.
+
+    ``stored`` holds decoded profile cells. An id without a component, such as that of events without a device, owns itself.
+    Weights are summed per id before ids are joined with people.
+    """
+    per_id = stored.groupBy(family_id("row_key").alias("id"), "tag").agg(
+        F.sum("weight").alias("weight"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return per_id.join(components, "id", "left").groupBy(F.coalesce("component", "id").alias("owner"), "tag").agg(
+        F.sum("weight").alias("weight"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+
+
+def link_support(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """How many other ids confirm each link: id_a, id_b (the greater), support, links_a, links_b.
+
+    A link is confirmed by every id linked to both of its ends. Triangles are found from their end with the fewest links, so
+    an id with a million links opens no pairs of its own; no id opens more than the square root of twice the number of links.
+    ``edges`` holds src and dst, direction ignored. ``store`` keeps a table that is read several times.
+    """
+    pairs = store(edges.where("src != dst").select(F.least("src", "dst").alias("id_a"), F.greatest("src", "dst").alias("id_b")).distinct())
+    links = store(pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).groupBy("id").agg(F.count("*").alias("n")))
+    of = lambda end: links.select(F.col("id").alias(f"id_{end}"), F.col("n").alias(f"links_{end}"))
+    rated = store(pairs.join(of("a"), "id_a").join(of("b"), "id_b"))
+    ends = [F.struct(F.col(f"links_{e}").alias("n"), F.col(f"id_{e}").alias("id")) for e in "ab"]
+    upward = store(rated.select(F.least(*ends)["id"].alias("low"), F.greatest(*ends).alias("high")))
+    other = upward.withColumnRenamed("high", "higher")
+    corners = upward.join(other, "low").where("high < higher").select("low", F.col("high.id").alias("mid"), F.col("higher.id").alias("top"))
+    sides = lambda a, b: F.struct(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"))
+    closed = corners.withColumn("p", sides("mid", "top")).join(pairs.select(F.struct("id_a", "id_b").alias("p")), "p")
+    support = closed.select(F.explode(F.array("p", sides("low", "mid"), sides("low", "top"))).alias("p")).groupBy("p.id_a", "p.id_b").agg(
+        F.count("*").alias("support"))
+    return rated.join(support, ["id_a", "id_b"], "left").select("id_a", "id_b", F.coalesce("support", F.lit(0)).cast("long").alias("support"), "links_a", "links_b")

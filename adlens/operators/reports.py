@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-
+from adlens.functions.times import event_day
 from adlens.operators.lookups import app_name_backfill
 from adlens.operators.measures import MEASURES, measure_sums, win_rate
 
@@ -92,10 +92,7 @@ def kpi_by_app(log: DataFrame, app_dict: DataFrame, default: str = "unknown") ->
 
 def kpi_daily_by_province(log: DataFrame, sql_bid_column: str = "ispid") -> DataFrame:
     """Daily report per province under the sql rules; the day comes from the event-time text."""
-    text = F.col("requestdate")
-    valid = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    day = F.to_date(F.when(valid, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
-    agg = kpi_report(log, [day.alias("day"), "provincename"], "sql", sql_bid_column)
+    agg = kpi_report(log, [event_day().alias("day"), "provincename"], "sql", sql_bid_column)
     return agg.select("day", "provincename", *MEASURES, win_rate().alias("win_rate"))
 
 

@@ -95,3 +95,14 @@ def geocode_bad_responses(spark: SparkSession, base: str) -> DataFrame:
     """Bad responses, written to a quarantine table."""
     bad = geocode.bad_responses(read_table(spark, base, "geocode_responses"))
     return materialize(bad, work_path(spark, "geocode_quarantine"))
+
+
+def geocode_schema_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every field path in the stored geocoder documents with its JSON types and how often they occur."""
+    return geocode.schema_profile(read_table(spark, base, "geocode_responses"), lambda df: materialize(df, work_path(spark, "json_level")))
+
+
+def nearest_business_areas(spark: SparkSession, base: str, within_m: float = 5000) -> DataFrame:
+    """For each event cell that the cache can't name, the nearest cell that it can, up to ``within_m`` metres away."""
+    return geo.nearest_known_cells(event_geohash_cells(spark, base).select("geohash"), read_table(spark, base, "geo_cache"), within_m,
+                                   lambda df: materialize(df, work_path(spark, "cell_centres")))

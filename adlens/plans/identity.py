@@ -55,6 +55,17 @@ def unified_profile_store_job(spark: SparkSession, base: str, day: int = PROFILE
     return upsert_cells(spark, cells, store_path, initial)
 
 
+def unified_profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """All stored days and devices of each merged user as one long-term tag profile."""
+    stored = profiles.decode_profile_store(read_table(spark, base, "profile_store")).where(F.col("family") == profiles.PROFILE_FAMILY)
+    return identity.profile_history(stored, device_identity_components(spark, base))
+
+
+def identity_link_support(spark: SparkSession, base: str) -> DataFrame:
+    """Every link between two device ids with the number of ids that confirm it. Weak links glue strangers together."""
+    return identity.link_support(identity_edges(spark, base), lambda df: materialize(df, work_path(spark, "identity_links")))
+
+
 def person_components(spark: SparkSession, base: str) -> DataFrame:
     nodes = read_table(spark, base, "person_nodes")
     links = read_table(spark, base, "person_links")

@@ -22,7 +22,7 @@ def app_dictionary(spark: SparkSession, base: str, reversed_layout: bool = False
     return app_dict_from_lines(lines)
 
 
-def _report_with_text(df: DataFrame, name: str, layout: str, keys: list[str]) -> DataFrame:
+def report_with_text(df: DataFrame, name: str, layout: str, keys: list[str]) -> DataFrame:
     """Materialize a report once, write its text lines from the stored rows, return the rows."""
     spark = df.sparkSession
     stored = materialize(df, work_path(spark, name))
@@ -45,27 +45,27 @@ def kpi_region_subtotals_legacy(spark: SparkSession, base: str) -> DataFrame:
 def kpi_city_report(spark: SparkSession, base: str) -> DataFrame:
     """Funnel report per province and city under the core rules, written as
     ``(province,city),m1,...,m9`` text lines."""
-    return _report_with_text(reports.kpi_by_region(read_log(spark, base)), "kpi_city", "tuple_key",
+    return report_with_text(reports.kpi_by_region(read_log(spark, base)), "kpi_city", "tuple_key",
                              ["provincename", "cityname"])
 
 
 def kpi_carrier_report(spark: SparkSession, base: str) -> DataFrame:
-    return _report_with_text(reports.kpi_by_carrier(read_log(spark, base)), "kpi_carrier", "tuple_list", ["ispname"])
+    return report_with_text(reports.kpi_by_carrier(read_log(spark, base)), "kpi_carrier", "tuple_list", ["ispname"])
 
 
 def kpi_device_type_report(spark: SparkSession, base: str) -> DataFrame:
-    return _report_with_text(reports.kpi_by_device_type(read_log(spark, base)), "kpi_device_type", "csv",
+    return report_with_text(reports.kpi_by_device_type(read_log(spark, base)), "kpi_device_type", "csv",
                              ["device_type"])
 
 
 def kpi_network_report(spark: SparkSession, base: str) -> DataFrame:
-    return _report_with_text(reports.kpi_by_network(read_log(spark, base)), "kpi_network", "csv",
+    return report_with_text(reports.kpi_by_network(read_log(spark, base)), "kpi_network", "csv",
                              ["networkmannername"])
 
 
 def kpi_app_report(spark: SparkSession, base: str) -> DataFrame:
     df = reports.kpi_by_app(read_log(spark, base), app_dictionary(spark, base))
-    return _report_with_text(df, "kpi_app", "csv", ["appname"])
+    return report_with_text(df, "kpi_app", "csv", ["appname"])
 
 
 def kpi_daily_by_province(spark: SparkSession, base: str) -> DataFrame:
@@ -78,12 +78,12 @@ def top_apps_by_spend(spark: SparkSession, base: str) -> DataFrame:
 
 def user_adspace_report(spark: SparkSession, base: str) -> DataFrame:
     df = reports.user_adspace_counts(read_log(spark, base))
-    return _report_with_text(df, "user_adspace", "arrow", ["userid", "tag"])
+    return report_with_text(df, "user_adspace", "arrow", ["userid", "tag"])
 
 
 def app_tag_report(spark: SparkSession, base: str) -> DataFrame:
     df = reports.app_tag_counts(read_log(spark, base), app_dictionary(spark, base, reversed_layout=True))
-    return _report_with_text(df, "app_tag", "arrow", ["tag"])
+    return report_with_text(df, "app_tag", "arrow", ["tag"])
 
 
 REGION_COUNTS_SQL = f"SELECT provincename, cityname, count(1) AS cn FROM {LOG_VIEW} GROUP BY provincename, cityname"

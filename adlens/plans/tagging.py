@@ -14,7 +14,7 @@ from adlens.operators.lookups import stop_words
 from adlens.plans.geo import business_area_tags_of
 from adlens.plans.reporting import app_dictionary
 from adlens.session import work_path
-from adlens.sinks.profile_store import upsert_cells
+from adlens.sinks.profile_store import create_store, upsert_cells
 from adlens.sources.tables import read_log, read_table
 
 PROFILE_DAY = 20261007
@@ -57,14 +57,17 @@ def keyword_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_tags_of(spark: SparkSession, base: str, log: DataFrame | None = None, key: Column | None = None,
-                  extra_taggers: list | None = None, builtin: bool = True) -> DataFrame:
+                  extra_taggers: list | None = None, builtin: bool = True, app_dict: DataFrame | None = None,
+                  stops: DataFrame | None = None) -> DataFrame:
+    """Tags of every event. The log, the app dictionary and the stop words are the tables under ``base`` unless given."""
     log = read_log(spark, base) if log is None else log
+    app_dict = app_dictionary(spark, base) if app_dict is None else app_dict
+    stops = stop_words(read_table(spark, base, "stop_words")) if stops is None else stops
     area = None
     if builtin:
         area = business_area_tags_of(spark, log, read_table(spark, base, "geo_cache"),
                                      read_table(spark, base, "geocode_responses"), key=key)
-    return tags.event_tags(log, app_dictionary(spark, base), stop_words(read_table(spark, base, "stop_words")),
-                           area, key=key, extra_taggers=extra_taggers, builtin=builtin)
+    return tags.event_tags(log, app_dict, stops, area, key=key, extra_taggers=extra_taggers, builtin=builtin)
 
 
 def event_tags(spark: SparkSession, base: str) -> DataFrame:
@@ -98,6 +101,14 @@ def user_profile_store_job(spark: SparkSession, base: str, day: int = PROFILE_DA
     return upsert_cells(spark, cells, store_path, initial)
 
 
+def profile_store_rerun(spark: SparkSession, base: str, day: int = PROFILE_DAY) -> DataFrame:
+    """Run the profile store job twice for one day on one store, which the second run leaves unchanged."""
+    store_path = work_path(spark, "profile_store")
+    create_store(spark, read_table(spark, base, "profile_store"), store_path)
+    user_profile_store_job(spark, base, day, store_path)
+    return user_profile_store_job(spark, base, day, store_path)
+
+
 def profile_store_decode(spark: SparkSession, base: str) -> DataFrame:
     return profiles.decode_profile_store(read_table(spark, base, "profile_store"))
 

@@ -1,75 +1,51 @@
 """Parquet tables updated by key.
 
-An upsert writes only its own rows, as a new version folder, and touches no file that is already there.
-Readers get, for each key, the rows of the latest version that names it. A version counts once Spark has marked
-its write complete, so a write broken off half-way leaves the table as it was, and repeating it is harmless.
+Every upsert is one partition, ``batch=<n>``, that Spark swaps in as a whole once all its files are written. Readers take, for each
+key, the rows of the latest batch that holds it. So an upsert writes only its own rows, one that is broken off
+changes nothing, and repeating it leaves the same table. One writer at a time; keys compare null-safely.
 
-After ``SNAPSHOT_EVERY`` upserts the whole table is written once more as a snapshot, from which readers start; older
-folders are no longer read and may be removed by whoever keeps the table. One writer at a time. Keys compare null-safely.
+A table with very many batches is shortened by writing what ``read_keyed`` gives to a new path.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SNAPSHOT_EVERY = 16
-MARK = "_SUCCESS"
 
+def _batches(spark: SparkSession, path: str, schema: str = "") -> DataFrame | None:
+    """All rows at ``path`` with their ``batch``; None if there is no such folder."""
+    try:
+        return spark.read.schema(f"{schema}, batch long".lstrip(", ")).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def _folders(spark: SparkSession, path: str) -> list[tuple[int, int, bool]]:
-    """(version, 1 for a snapshot or 0, whether complete) of each version folder at ``path``, in order."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for version in fs.listStatus(root):
-        name = version.getPath().getName()
-        if name.startswith("version="):
-            for kind in fs.listStatus(version.getPath()):
-                found.append((int(name.split("=")[1]), int(kind.getPath().getName().split("=")[1]),
-                              fs.exists(hadoop_path(kind.getPath(), MARK))))
-    return sorted(found)
 
-
-def _current(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """The complete versions that make up the table: the last snapshot, if any, and all that follow it."""
-    complete = [(version, snapshot) for version, snapshot, done in _folders(spark, path) if done]
-    start = max((version for version, snapshot in complete if snapshot), default=0)
-    return [(version, snapshot) for version, snapshot in complete if version >= start]
-
-
-def keyed_table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_current(spark, path))
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """Number of the latest upsert; None before the first one with rows."""
+    rows = _batches(spark, path)
+    return None if rows is None else rows.agg(F.max("batch")).first()[0]
 
 
 def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: str, matching: DataFrame | None = None) -> DataFrame:
-    """The table as it is now; later upserts do not change the result. Without a complete version it is empty.
+    """The table as it is now; later upserts do not change the result. A table without upserts is empty.
 
     With ``matching``, whose columns are key columns, only keys that it lists are read on and merged.
     """
-    versions = _current(spark, path)
-    if not versions:
+    rows = _batches(spark, path, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = (spark.read.schema(f"{schema}, version int, snapshot int").option("basePath", path)
-            .parquet(*[f"{path}/version={version}/snapshot={snapshot}" for version, snapshot in versions]))
     if matching is not None:
         rows = rows.join(matching, matching.columns, "left_semi")
-    if len(versions) > 1:
-        latest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
-        rows = rows.withColumn("_age", F.rank().over(latest_first)).where("_age = 1")
-    return rows.drop("version", "snapshot", "_age")
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+    return rows.withColumn("_age", F.rank().over(latest_first)).where("_age = 1").drop("batch", "_age")
 
 
-def upsert_keyed(rows: DataFrame, path: str, keys: list[str], schema: str) -> None:
-    """Replace the rows of ``path`` whose key appears in ``rows`` and add the new keys.
-
-    Running the same upsert twice leaves the same table, so a replayed micro-batch is harmless.
-    """
-    spark = rows.sparkSession
-    version = max((version for version, _, _ in _folders(spark, path)), default=-1) + 1
-    rows.write.parquet(f"{path}/version={version}/snapshot=0")
-    if len(_current(spark, path)) > SNAPSHOT_EVERY:
-        read_keyed(spark, path, keys, schema).write.parquet(f"{path}/version={version + 1}/snapshot=1")
+def upsert_keyed(rows: DataFrame, path: str) -> None:
+    """Replace the rows of ``path`` whose key appears in ``rows`` and add the new keys."""
+    last = last_batch(rows.sparkSession, path)
+    rows.withColumn("batch", F.lit(0 if last is None else last + 1).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.sinks.keyed_table import keyed_table_exists, read_keyed, upsert_keyed
+from adlens.sinks.keyed_table import last_batch, read_keyed, upsert_keyed
 
 STORE_SCHEMA = "row_key string, family string, day int, value string"
 STORE_COLUMNS = ["row_key", "family", "day", "value"]
@@ -22,8 +22,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def create_store(spark: SparkSession, initial: DataFrame, path: str) -> None:
     """Start the store at ``path`` with the cells of ``initial``, unless it exists."""
-    if not keyed_table_exists(spark, path):
-        upsert_keyed(initial.select(*STORE_COLUMNS), path, CELL_KEY, STORE_SCHEMA)
+    if last_batch(spark, path) is None:
+        upsert_keyed(initial.select(*STORE_COLUMNS), path)
 
 
 def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:
@@ -34,5 +34,5 @@ def upsert_cells(spark: SparkSession, cells: DataFrame, path: str, initial: Data
     """
     if initial is not None:
         create_store(spark, initial, path)
-    upsert_keyed(cells.select(*STORE_COLUMNS), path, CELL_KEY, STORE_SCHEMA)
+    upsert_keyed(cells.select(*STORE_COLUMNS), path)
     return read_store(spark, path)

@@ -11,7 +11,7 @@ from adlens.operators.lookups import app_name_backfill
 from adlens.operators.measures import MEASURES, measure_sums
 from adlens.functions.ids import primary_user_id
 from adlens.session import ensure_checkpoint_dir
-from adlens.sinks.keyed_table import keyed_table_exists, read_keyed, upsert_keyed
+from adlens.sinks.keyed_table import last_batch, read_keyed, upsert_keyed
 from adlens.sinks.profile_store import create_store, read_store, upsert_cells
 
 
@@ -34,7 +34,7 @@ def _run(writer, checkpoint: str) -> None:
 def running_counts(stream: DataFrame, keys: list[str], out_path: str, checkpoint: str, aggs: list, schema: str) -> DataFrame:
     """Running aggregates per key kept in the state store; changed rows upserted after each batch."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(batch, out_path, keys, schema)
+        upsert_keyed(batch, out_path)
 
     _run(stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return read_keyed(stream.sparkSession, out_path, keys, schema)
@@ -73,8 +73,8 @@ def geo_cache_refresh_stream(log_stream: DataFrame, responses: DataFrame, initia
     spark = log_stream.sparkSession
     ensure_checkpoint_dir(spark)
     keys, schema = ["geohash"], "geohash string, areas array<string>"
-    if not keyed_table_exists(spark, cache_path):
-        upsert_keyed(initial_cache.select("geohash", "areas"), cache_path, keys, schema)
+    if last_batch(spark, cache_path) is None:
+        upsert_keyed(initial_cache.select("geohash", "areas"), cache_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         known = read_keyed(spark, cache_path, keys, schema).unionByName(read_keyed(spark, empty_path, keys, schema))
@@ -82,8 +82,8 @@ def geo_cache_refresh_stream(log_stream: DataFrame, responses: DataFrame, initia
         resolved = geo.resolve_from_responses(geo.cache_misses(cells, known), responses)
         # Two writes use it: resolve once.
         new = geocode.with_areas(resolved).select("geohash", "areas").checkpoint()
-        upsert_keyed(new.where(F.size("areas") > 0), cache_path, keys, schema)
-        upsert_keyed(new.where(F.size("areas") == 0), empty_path, keys, schema)
+        upsert_keyed(new.where(F.size("areas") > 0), cache_path)
+        upsert_keyed(new.where(F.size("areas") == 0), empty_path)
 
     _run(log_stream.writeStream.foreachBatch(refresh), checkpoint)
     return read_keyed(spark, cache_path, keys, schema)
@@ -110,7 +110,7 @@ def identity_components_stream(log_stream: DataFrame, labels_path: str, checkpoi
         moved = labels.join(remap, labels["component"] == remap["_old"]).where(
             F.col("_new") != F.col("component")).select("id", F.col("_new").alias("component"))
         fresh = comp_b.join(labels, "id", "left_anti")
-        upsert_keyed(moved.unionByName(fresh).distinct(), labels_path, keys, schema)
+        upsert_keyed(moved.unionByName(fresh).distinct(), labels_path)
 
     _run(log_stream.writeStream.foreachBatch(merge), checkpoint)
     return read_keyed(spark, labels_path, keys, schema)
@@ -138,7 +138,7 @@ def user_profiles_stream(log_stream: DataFrame, app_dict: DataFrame, stops: Data
         # The batch feeds two writes; keep it rather than run the batch's plan twice.
         batch.persist()
         try:
-            upsert_keyed(batch, rows_path, keys, rows_schema)
+            upsert_keyed(batch, rows_path)
             users = batch.select("user_id").distinct()
             current = read_keyed(spark, rows_path, keys, rows_schema, matching=users)
             upsert_cells(spark, profiles.profile_cells(current, day), store_path)

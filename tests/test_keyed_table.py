@@ -2,7 +2,9 @@
 
 import os
 
-from adlens.sinks import keyed_table
+import pytest
+from pyspark.sql import functions as F
+
 from adlens.sinks.keyed_table import read_keyed, upsert_keyed
 
 SCHEMA = "a string, b int, n long"
@@ -14,12 +16,14 @@ def rows_at(spark, path, **options):
 
 
 def upsert(spark, path, rows):
-    upsert_keyed(spark.createDataFrame(rows, SCHEMA), path, KEYS, SCHEMA)
+    upsert_keyed(spark.createDataFrame(rows, SCHEMA), path)
 
 
 def test_latest_rows_of_each_key(spark, tmp_path):
     path = f"{tmp_path}/table"
     assert rows_at(spark, path) == []
+    upsert(spark, path, [])
+    assert rows_at(spark, path) == []
     upsert(spark, path, [("x", 1, 1), ("x", None, 2), (None, None, 3), ("y", 1, 4)])
     before = read_keyed(spark, path, KEYS, SCHEMA)
     upsert(spark, path, [("x", None, 20), (None, None, 30), ("z", 1, 5)])
@@ -34,29 +38,21 @@ def test_latest_rows_of_each_key(spark, tmp_path):
 
 def test_an_upsert_leaves_existing_files_alone(spark, tmp_path):
     path = f"{tmp_path}/table"
-    files = lambda: {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(path) for f in names}
+    files = lambda: {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(path) for f in names if f.endswith("parquet")}
     upsert(spark, path, [("x", i, i) for i in range(100)])
     first = files()
     upsert(spark, path, [("x", 1, 0)])
-    assert first.items() <= files().items()
+    assert first and first.items() < files().items()
 
 
 def test_a_write_broken_off_changes_nothing(spark, tmp_path):
     path = f"{tmp_path}/table"
-    upsert(spark, path, [("x", 1, 1), ("y", 1, 1)])
-    upsert(spark, path, [("x", 1, 2), ("y", 1, 2)])
-    # As if the writer had died after some files, before it marked the version complete.
-    os.remove(f"{path}/version=1/snapshot=0/_SUCCESS")
-    assert rows_at(spark, path) == [("x", 1, 1), ("y", 1, 1)]
-    upsert(spark, path, [("x", 1, 2), ("y", 1, 2)])
-    assert rows_at(spark, path) == [("x", 1, 2), ("y", 1, 2)]
-
-
-def test_snapshots_bound_what_readers_merge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
-    path = f"{tmp_path}/table"
-    for i in range(9):
-        upsert(spark, path, [("x", i, i), ("last", 0, i)])
-        assert rows_at(spark, path) == sorted([("x", k, k) for k in range(i + 1)] + [("last", 0, i)], key=str)
-        assert len(read_keyed(spark, path, KEYS, SCHEMA).inputFiles()) <= 3 * 4
-    assert any("snapshot=1" in f for f in read_keyed(spark, path, KEYS, SCHEMA).inputFiles())
+    upsert(spark, path, [("x", i, i) for i in range(50)])
+    before = rows_at(spark, path)
+    fails = spark.range(0, 50, 1, 5).select(F.lit("x").alias("a"), F.col("id").cast("int").alias("b"),
+                                            F.when(F.col("id") == 49, F.raise_error(F.lit("stop")).cast("long")).otherwise(-1).alias("n"))
+    with pytest.raises(Exception, match="stop"):
+        upsert_keyed(fails, path)
+    assert rows_at(spark, path) == before
+    upsert(spark, path, [("x", 3, -1)])
+    assert ("x", 3, -1) in rows_at(spark, path) and len(rows_at(spark, path)) == 50
