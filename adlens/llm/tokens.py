@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from adlens.llm.bpe import ByteBPE
 from adlens.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
 LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _loaded: dict[tuple[str, str], object] = {}
 
@@ -48,7 +48,19 @@ class LibraryWords:
             {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
         self.bare = Tokenizer.from_str(json.dumps(spec))
         self.lowers = self._ids("Aé") == self._ids("aé")
+        # Words seen lately, and those before them; a word that is seen again moves back to the first.
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _recall(self, words: Iterable[str]) -> list[str]:
+        """Bring words back that were encoded before; returns the others."""
+        missing = [w for w in words if w not in self.memo]
+        if len(self.memo) + len(missing) > MEMO_WORDS:
+            self.older, self.memo = self.memo, {}
+            missing = list(words)
+        older = self.older
+        self.memo.update((w, older[w]) for w in missing if w in older)
+        return [w for w in missing if w not in older]
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -62,8 +74,13 @@ class LibraryWords:
             return {}
         matches = [m for m in map(LATIN.fullmatch, words) if m]
         bases = [m[1].lower() for m in matches]
-        distinct = list(set(bases))
-        known: dict[str, bytes] = {}
+        distinct, known = [], {}
+        for base in set(bases):
+            ids = self.memo.get(base) or self.older.get(base)
+            if ids:
+                known[base] = ids
+            else:
+                distinct.append(base)
         groups = [distinct[i: i + 256] for i in range(0, len(distinct), 256)]
         for group, e in zip(groups, self.bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
@@ -72,14 +89,11 @@ class LibraryWords:
                 data = ids.tobytes()
                 known.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
         marks = {mark: self._ids(mark) for mark in ("", ",", ".")}
-        return {m[0]: known[b] + marks[m[2]] for m, b in zip(matches, bases) if b in known}
+        return known | {m[0]: known[b] + marks[m[2]] for m, b in zip(matches, bases) if b in known}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        wanted = set().union(*cut)
-        missing = [w for w in wanted if w not in self.memo]
-        if len(self.memo) + len(missing) > MEMO_WORDS:
-            self.memo, missing = {}, list(wanted)
+        missing = self._recall(set().union(*cut))
         for i in range(0, len(missing), 50_000):
             some = missing[i: i + 50_000]
             self.memo.update(self._latin_words(some))

@@ -81,6 +81,47 @@ def test_short_blocks_of_lines_go_whole(spark):
     assert [out[60], out[61]] == texts[60:]
 
 
+def test_what_is_taken_out_stands_together_elsewhere(spark):
+    a, b, c, d = (words(i, 8) for i in (1, 2, 3, 4))
+    docs = [(a, b), (b, c), (a, b, c), (b, c, d), (c, d), (a, b, c, d), ("}", "}", a), ("}", "}", d), (a, a, a), (d, a, b)]
+    for start in range(6):  # document keys depend on ids, so these give several orders
+        texts = ["\n".join(lines) for lines in docs]
+        df = documents(spark, texts).withColumn("doc_id", F.col("doc_id") + 100 * start)
+        out = [r.text for r in line_dedup.remove_repeated_blocks(df).collect()]
+        for pair in ((a, b), (b, c), (c, d)):
+            assert any("\n".join(pair) in t for t in out)
+        assert sum(t.count("}\n}") for t in out) == 2 and sum(map(len, out)) < sum(map(len, texts))
+
+
+def test_word_ids_equal_the_library_with_a_small_memo(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_WORDS", 300)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ours, library = tokens.LibraryWords(tokens.tokenizer_text("word_bpe_49k.json")), Tokenizer.from_file(path)
+    rng = random.Random(5)
+    odd = ["The", "thé.", "ÉTÉ,", "don't", "a.b", "12", "!!", "中文", "ß", "İ", "x***", "", "\n", "\t", "\u3000", "e\u0301", "🙂"]
+    for i in range(40):
+        texts = [" ".join(rng.choices(odd + words(i * 7 + j, 60).split(), k=80)) for j in range(5)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_token_files_give_back_all_documents(spark, tmp_path):
+    texts = [words(i, i * 3) for i in range(40)] + [None, "", "Ünï 中 12!"]
+    vocabulary = tokens.tokenizer_text("word_bpe_49k.json")
+    direct_codes.write_token_files(documents(spark, texts), f"{tmp_path}/files", vocabulary, end_id=2, segment_tokens=500)
+    library, start = Tokenizer.from_str(vocabulary), 0
+    rows = sorted(direct_codes.read_token_files(spark, f"{tmp_path}/files").collect(), key=lambda r: r.doc_id)
+    assert len(rows) == len(texts)
+    for r, text in zip(rows, texts):
+        want = library.encode(text or "", add_special_tokens=False).ids + [2]
+        assert np.frombuffer(r.ids, "<u4").tolist() == want and (r.start, r.n_tokens) == (start, len(want))
+        start += len(want)
+
+
+def test_a_repeated_query_row_is_one_query(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0])], "vec_id long, v array<double>")
+    assert [tuple(r) for r in exact_search.top_k(vectors.where("vec_id = 1"), vectors, 2).collect()] == [(1, 1, 2, 2.0), (1, 2, 3, 1.0)]
+
+
 def test_near_duplicate_links_equal_brute_force(spark):
     base = words(1, 120).split()
     texts = [" ".join(base[:i] + ["x"] + base[i + 1:]) for i in range(0, 110, 10)] + [" ".join(base)] * 2 + [words(i, 50) for i in range(2, 9)]
