@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,20 @@ from adlens.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
 MEMO_WORDS = 600_000
-LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+LATIN = re.compile("[a-zß-öø-ÿ]+")
+# Kinds of bytes: ASCII letters, the white space that texts mostly have, and marks that no letter before them joins.
+OTHER, UPPER, LOWER, SPACE, MARK = range(5)
+KINDS = bytes(UPPER if c in string.ascii_uppercase else LOWER if c in string.ascii_lowercase else SPACE if c in " \t\r\n"
+              else MARK if c in string.punctuation and c != "'" else OTHER for c in map(chr, range(256)))
 _loaded: dict[tuple[str, str], object] = {}
 
 
 class LibraryWords:
-    """Ids by the tokenizers library for vocabularies that drop white space, with a memo of chunks between white space.
+    """Ids by the tokenizers library for vocabularies that drop white space, with a memo of words.
 
-    Such a vocabulary never joins characters across white space, so the ids of a text are those of its chunks in turn.
+    Such a vocabulary never joins characters across white space, nor a letter and a mark after it, so the ids of a text
+    are those of its words in turn. Words are told apart and counted out in Arrow and numpy; Python sees each distinct
+    word of a call once, and the library each word that the memo lacks.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,59 +55,69 @@ class LibraryWords:
             {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
         self.bare = Tokenizer.from_str(json.dumps(spec))
         self.lowers = self._ids("Aé") == self._ids("aé")
-        # Words seen lately, and those before them; a word that is seen again moves back to the first.
         self.memo: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _recall(self, words: Iterable[str]) -> list[str]:
-        """Bring words back that were encoded before; returns the others."""
-        missing = [w for w in words if w not in self.memo]
-        if len(self.memo) + len(missing) > MEMO_WORDS:
-            self.older, self.memo = self.memo, {}
-            missing = list(words)
-        older = self.older
-        self.memo.update((w, older[w]) for w in missing if w in older)
-        return [w for w in missing if w not in older]
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _latin_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of those words that are Latin letters, with a comma or full stop after them or not.
-
-        Each distinct lower-case word is encoded once, 256 to a call. Its last id closes it, which shows where the next begins.
+    def _words(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of all texts, in lower case where that changes no id, and the number of words before each text's end."""
+        column = pa.array(texts, pa.large_string())
+        ends = np.frombuffer(column.buffers()[1], np.int64)[1: len(texts) + 1]
+        raw = (column.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[: ends[-1]]
+        data, kind = np.frombuffer(bytearray(raw), np.uint8), np.frombuffer(raw.translate(KINDS), np.uint8)
+        wide = np.append(False, data == 0xC3)[:-1]  # the second byte of a letter from À to ÿ, or of × or ÷
+        letter = (kind == UPPER) | (kind == LOWER) | wide & (data != 0x97) & (data != 0xB7)
+        space = kind == SPACE
+        opens = np.append(True, space)[:-1] | (kind == MARK) & np.append(False, letter)[:-1]
+        opens[ends[:-1][ends[:-1] < len(data)]] = True
+        starts = np.flatnonzero(opens & ~space)
+        if self.lowers:
+            # A letter before a combining character may form another with it, which depends on its case.
+            data[((kind == UPPER) | wide & letter & (data < 0x9F)) & np.append(data < 0xCC, True)[1:]] += 32
+        # Without white space, each word ends where the next begins.
+        kept = np.cumsum(~space, dtype=np.int32)
+        offsets = np.append(kept[starts] - 1, kept[-1:] if len(kept) else 0).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[~space]))
+        return words, np.searchsorted(starts, ends)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words to the memo.
+
+        Lower-case Latin words go 256 to a call. The last id of each closes it, which shows where the next begins.
         """
-        if not (self.lowers and self.closing.any()):
-            return {}
-        matches = [m for m in map(LATIN.fullmatch, words) if m]
-        bases = [m[1].lower() for m in matches]
-        distinct, known = [], {}
-        for base in set(bases):
-            ids = self.memo.get(base) or self.older.get(base)
-            if ids:
-                known[base] = ids
-            else:
-                distinct.append(base)
-        groups = [distinct[i: i + 256] for i in range(0, len(distinct), 256)]
+        latin = [w for w in words if LATIN.fullmatch(w)] if self.closing.any() else []
+        groups = [latin[i: i + 256] for i in range(0, len(latin), 256)]
         for group, e in zip(groups, self.bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, "<u4")
             ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
             if len(ends) == len(group):
                 data = ids.tobytes()
-                known.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
-        marks = {mark: self._ids(mark) for mark in ("", ",", ".")}
-        return known | {m[0]: known[b] + marks[m[2]] for m, b in zip(matches, bases) if b in known}
+                self.memo.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        rest = [w for w in words if w not in self.memo]
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        missing = self._recall(set().union(*cut))
+        """Ids of whole texts, as little-endian 32-bit integers."""
+        if not texts:
+            return []
+        words, ends = self._words(texts)
+        coded = words.dictionary_encode()
+        distinct, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        missing = [w for w in distinct if w not in self.memo]
+        if len(self.memo) + len(missing) > MEMO_WORDS:
+            self.memo = {w: self.memo[w] for w in distinct if w in self.memo}
         for i in range(0, len(missing), 50_000):
-            some = missing[i: i + 50_000]
-            self.memo.update(self._latin_words(some))
-            rest = [w for w in some if w not in self.memo]
-            found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
-        return [b"".join(map(self.memo.__getitem__, chunks)) for chunks in cut]
+            self._learn(missing[i: i + 50_000])
+        known = [self.memo[w] for w in distinct]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(known), "<u4")
+        sizes = size[at]
+        total = np.append(0, np.cumsum(sizes))
+        data = ids[np.repeat(first[at] - total[:-1], sizes) + np.arange(total[-1])].tobytes()
+        stops = (4 * total[ends]).tolist()
+        return [data[a:b] for a, b in zip([0, *stops], stops)]
 
 
 def vocabulary(kind: type, tokenizer_json: str):

@@ -98,9 +98,10 @@ def test_word_ids_equal_the_library_with_a_small_memo(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     ours, library = tokens.LibraryWords(tokens.tokenizer_text("word_bpe_49k.json")), Tokenizer.from_file(path)
     rng = random.Random(5)
-    odd = ["The", "thé.", "ÉTÉ,", "don't", "a.b", "12", "!!", "中文", "ß", "İ", "x***", "", "\n", "\t", "\u3000", "e\u0301", "🙂"]
+    odd = ["The", "thé.", "ÉTÉ,", "don't", "a.b", "12", "!!", "中文", "ß", "İ", "x***", "", "\n", "\t", "\u3000", "e\u0301", "🙂",
+           "J\u030c.", "É\u0304", "×.", "÷,a", "“.", "'S", "Σ.", "\u0085"]
     for i in range(40):
-        texts = [" ".join(rng.choices(odd + words(i * 7 + j, 60).split(), k=80)) for j in range(5)]
+        texts = [rng.choice([" ", ""]).join(rng.choices(odd + words(i * 7 + j, 60).split(), k=80)) for j in range(5)] + [""]
         assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
