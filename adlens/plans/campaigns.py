@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import activity, audience, clicks
+from adlens.operators import activity, audience, clicks, segments
 from adlens.plans.identity import components_of_log
 from adlens.plans.tagging import user_tag_profiles
 from adlens.session import work_path
@@ -55,3 +55,14 @@ def app_active_users(spark: SparkSession, base: str, summaries_path: str | None
     path = summaries_path or work_path(spark, "app_days")
     activity.daily_summaries(read_log(spark, base)).write.parquet(path)
     return activity.active_users(spark.read.parquet(path))
+
+
+def user_segments(spark: SparkSession, base: str, count: int = 6) -> DataFrame:
+    """Group users into ``count`` audience segments by their tag profiles, for campaign planning.
+
+    Columns: user_id, segment, segment_users, and segment_tags, the tags that set the segment apart.
+    """
+    assigned = materialize(segments.assign_segments(stored_profiles(spark, base), count), work_path(spark, "segments"))
+    # One row a segment.
+    return assigned.select("user_id", "segment").join(F.broadcast(segments.describe_segments(assigned)), "segment").select(
+        "user_id", "segment", "segment_users", "segment_tags")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _batches(spark: SparkSession, path: str, schema: str = "") -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, schema: str = "") -> DataFrame | None:
     """All rows at ``path`` with their ``batch``; None if there is no such folder."""
     try:
         return spark.read.schema(f"{schema}, batch long".lstrip(", ")).parquet(path)
@@ -26,7 +26,7 @@ def _batches(spark: SparkSession, path: str, schema: str = "") -> DataFrame | No
 
 def last_batch(spark: SparkSession, path: str) -> int | None:
     """Number of the latest upsert; None before the first one with rows."""
-    rows = _batches(spark, path)
+    rows = read_batches(spark, path)
     return None if rows is None else rows.agg(F.max("batch")).first()[0]
 
 
@@ -35,7 +35,7 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: str, mat
 
     With ``matching``, whose columns are key columns, only keys that it lists are read on and merged.
     """
-    rows = _batches(spark, path, schema)
+    rows = read_batches(spark, path, schema)
     if rows is None:
         return spark.createDataFrame([], schema)
     if matching is not None:
@@ -44,8 +44,13 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: str, mat
     return rows.withColumn("_age", F.rank().over(latest_first)).where("_age = 1").drop("batch", "_age")
 
 
+def put_batch(rows: DataFrame, path: str, batch: int, by: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` as the given batch, split further by the columns ``by``; the same batch written again replaces itself."""
+    rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path)
+
+
 def upsert_keyed(rows: DataFrame, path: str) -> None:
     """Replace the rows of ``path`` whose key appears in ``rows`` and add the new keys."""
     last = last_batch(rows.sparkSession, path)
-    rows.withColumn("batch", F.lit(0 if last is None else last + 1).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    put_batch(rows, path, 0 if last is None else last + 1)

@@ -14,6 +14,7 @@ from adlens.sources.tables import read_table, table_path
 from adlens.streaming import pipelines
 
 FILES_PER_BATCH = 256
+WAIT_DAYS = 36_500
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -73,3 +74,9 @@ def streaming_hourly_funnel(spark: SparkSession, base: str, lateness: str = "2 h
     return pipelines.hourly_funnel_stream(table_stream(spark, base, "adlog"), app_dictionary(spark, base),
                                           place(spark, work, "hourly_funnel"), place(spark, work, "hourly_funnel-ckpt"),
                                           lateness)
+
+
+def streaming_click_attribution(spark: SparkSession, base: str, wait_days: int = WAIT_DAYS, work: str | None = None) -> DataFrame:
+    """Credit clicks to the impressions they followed while the log streams in; both wait ``wait_days`` days of event time for each other."""
+    return pipelines.click_attribution_stream(table_stream(spark, base, "adlog"), place(spark, work, "click_events"),
+                                              place(spark, work, "click_credits"), place(spark, work, "click_credits-ckpt"), wait_days)

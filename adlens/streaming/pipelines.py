@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import geo, geocode, graph, identity, profiles, tags
+from adlens.operators import clicks, geo, geocode, graph, identity, profiles, tags
 from adlens.operators.lookups import app_name_backfill
 from adlens.operators.measures import MEASURES, measure_sums
 from adlens.functions.ids import primary_user_id
+from adlens.functions.text import not_blank
+from adlens.functions.times import event_seconds
 from adlens.session import ensure_checkpoint_dir
-from adlens.sinks.keyed_table import last_batch, read_keyed, upsert_keyed
+from adlens.sinks.keyed_table import last_batch, put_batch, read_batches, read_keyed, upsert_keyed
 from adlens.sinks.profile_store import create_store, read_store, upsert_cells
 
 
@@ -163,3 +165,43 @@ def hourly_funnel_stream(log_stream: DataFrame, app_dict: DataFrame, out_path: s
                      *MEASURES)
     _run(out.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
     return log_stream.sparkSession.read.parquet(out_path)
+
+
+def click_attribution_stream(log_stream: DataFrame, events_path: str, out_path: str, checkpoint: str, wait_days: int) -> DataFrame:
+    """Credit clicks to impressions as both arrive, in any order: the rows of ``clicks.click_attribution``, one per click.
+
+    Clicks and impressions wait for each other in a table split by event day. Each batch adds its rows and credits the clicks
+    of its sessions anew; of all credits a click ever got the best one holds, so neither order nor batches matter. Days more
+    than ``wait_days`` before the latest one are released: no batch reads them again, and their files may be removed. A
+    click that comes later than that is returned without an impression. A batch that is repeated replaces what it wrote.
+    """
+    spark, key = log_stream.sparkSession, ["sessionid", "uuid", "clicked_at"]
+    fields = "sessionid string, uuid string, requestdate string, advertisersid int, requestmode int, iseffective int"
+    credit_fields = "sessionid string, uuid string, clicked_at string, shown_at string, advertisersid int, delay_s long, copies long"
+    day = F.floor(event_seconds() / clicks.DAY).cast("int")
+    events = log_stream.where(f"({clicks.CLICKS}) OR ({clicks.IMPRESSIONS})").select(*[f.split()[0] for f in fields.split(", ")])
+
+    def credit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            known = batch.withColumn("day", day).where(not_blank(F.col("sessionid")) & F.col("day").isNotNull())
+            put_batch(known, events_path, batch_id, by=("day",))
+            arrived = batch.where(clicks.CLICKS).groupBy("sessionid", "uuid", F.col("requestdate").alias("clicked_at")).agg(F.count("*").alias("copies"))
+            waiting = read_batches(spark, events_path, f"{fields}, day int")
+            latest = waiting.agg(F.max("day")).first()[0] if waiting is not None else None
+            if latest is not None:
+                live = waiting.where(F.col("day") >= latest - wait_days).join(known.select("sessionid").distinct(), "sessionid", "left_semi")
+                credited = clicks.click_attribution(live).where("shown_at IS NOT NULL").distinct().withColumn("copies", F.lit(0).cast("long"))
+                arrived = arrived.unionByName(credited, allowMissingColumns=True)
+            put_batch(arrived, out_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(events.writeStream.foreachBatch(credit), checkpoint)
+    credits = read_batches(spark, out_path, credit_fields)
+    if credits is None:
+        return spark.createDataFrame([], credit_fields).drop("copies")
+    best = F.when(F.col("delay_s").isNotNull(), F.struct((-F.col("delay_s")).alias("minus_delay"), (-F.col("advertisersid").cast("long")).alias("minus_id"),
+                                                         "shown_at", "advertisersid", "delay_s"))
+    return credits.groupBy(*key).agg(F.max(best).alias("i"), F.sum("copies").cast("int").alias("copies")) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*key, "i.shown_at", "i.advertisersid", "i.delay_s")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import geohash_centre
-from adlens.operators import clicks, geocode, identity
+from adlens.operators import clicks, geocode, identity, segments
 from adlens.plans import campaigns, geo, nightly, tagging
 from adlens.plans.identity import components_of_log, identity_edges
 from adlens.sources.tables import read_log, read_table
@@ -212,3 +212,13 @@ def test_nightly_runs_from_text_files_equal_those_from_tables(spark, tmp_path):
                                .unionByName(want.join(run(), ["row_key", "family", "day", "value"], "left_semi")).distinct())
     assert spark_rows(nightly.raw_log_report_job(spark, tables)) == spark_rows(
         nightly.raw_log_report_job(spark, tables, text["adlog_lines"], text["app_dict_lines"]))
+
+
+def test_segments_part_users_with_unlike_tags(spark):
+    rows = [(f"u{i}", tag, 1) for i in range(60) for tag in ("all", *(("golf", f"club{i % 4}") if i % 3 else ("chess", f"board{i % 4}")))]
+    assigned = segments.assign_segments(spark.createDataFrame(rows, "user_id string, tag string, weight long"), 2)
+    found = {(r.user_id, r.segment) for r in assigned.collect()}
+    assert len(found) == 60 and len({(int(u[1:]) % 3 > 0, s) for u, s in found}) == 2
+    described = {r.segment_users: r.segment_tags[0] for r in segments.describe_segments(assigned).collect()}
+    assert described == {40: "golf", 20: "chess"}
+    assert segments.assign_segments(spark.createDataFrame([], "user_id string, tag string, weight long"), 2).count() == 0

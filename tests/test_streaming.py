@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.operators import geo, geocode, graph, identity, reports
+from adlens.operators import clicks, geo, geocode, graph, identity, reports
 from adlens.operators.lookups import stop_words
 from adlens.plans import geo as geo_jobs
 from adlens.plans import tagging
@@ -132,3 +132,25 @@ def test_hourly_funnel_closes_hours_after_lateness(spark):
     # count (Spark only guarantees to keep rows within the limit).
     assert set(hours) == {10, 11, 14, 15}
     assert hours[11] == 1 and hours[14] == 1 and hours[15] == 1 and hours[10] in (1, 2)
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_streamed_click_attribution_equals_the_batch_job_after_a_restart(spark, table):
+    log = read_log(spark, os.path.join(data_root(), table))
+    tp = TwoPhase(spark, log)
+    got = tp.run(lambda s: pipelines.click_attribution_stream(s, tp.path("events"), tp.path("out"), tp.path("ckpt"), 36_500))
+    want = clicks.click_attribution(log)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_streamed_clicks_wait_for_late_impressions_but_not_for_ever(spark):
+    event = lambda session, mode, at, advertiser=0: {"sessionid": session, "requestmode": mode, "iseffective": 1, "requestdate": at, "advertisersid": advertiser}
+    batches = [[event("a", 3, "2024-01-10 10:00:00"), event("a", 3, "2024-01-10 10:00:00"), event("b", 3, "2024-01-01 10:00:00"), event("c", 3, "soon")],
+               [event("a", 2, "2024-01-09 10:00:00", 7), event("b", 2, "2024-01-01 09:00:00", 8)],
+               [event("a", 2, "2024-01-10 09:59:00", 9)]]
+    root = tempfile.mkdtemp(prefix="stream-")
+    for rows in batches:
+        log = log_df(spark, rows)
+        log.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        got = pipelines.click_attribution_stream(pipelines.file_stream(spark, f"{root}/in", log.schema), f"{root}/events", f"{root}/out", f"{root}/ckpt", 3)
+    assert sorted((r.sessionid, r.advertisersid, r.delay_s) for r in got.collect()) == [("a", 9, 60), ("a", 9, 60), ("b", None, None), ("c", None, None)]
