@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.documents import document_key
+from adlens.llm.documents import document_key, keeps_columns
 from adlens.llm.tokens import slices
 from adlens.operators.graph import connected_components
 from adlens.session import work_path
@@ -269,6 +269,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         F.coalesce("class_first.key", "key").alias("class_key"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest doc_id, with all its columns.
 

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.documents import document_key
+from adlens.llm.documents import keeps_columns
 from adlens.llm.tokens import slices
 from adlens.sources.tables import read_table
 
@@ -191,6 +191,7 @@ def least_score(docs: DataFrame, model: dict) -> float:
     return chance + max(0.0, lowest - chance) / 4 - 1e-6
 
 
+@keeps_columns
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised: without a letter, or with a score as low as by chance, they go.
 
@@ -201,7 +202,4 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     found = with_language(docs, model)
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(docs.where(held_out()), model))
-    if {"lang_pred", "score"} & set(docs.columns):  # the caller's own columns of these names come back by key
-        keys = found.where(known).select(document_key().alias("_key"))
-        return docs.withColumn("_key", document_key()).join(keys, "_key", "left_semi").select(*docs.columns)
     return found.where(known).select(*docs.columns)

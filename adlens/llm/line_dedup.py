@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.documents import document_key, with_text
+from adlens.llm.documents import document_key, keeps_columns, with_text
 from adlens.session import work_path
 from adlens.sources.tables import read_table
 
@@ -30,6 +30,7 @@ def line_pairs(docs: DataFrame) -> DataFrame:
     return filled.select("key", F.explode_outer(pairs).alias("p")).where("p.digest IS NOT NULL").select("key", "p.*")
 
 
+@keeps_columns
 def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """The documents without repeated blocks of lines: same rows and columns, ``text`` and ``n_chars`` up to date.
 

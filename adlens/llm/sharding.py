@@ -31,15 +31,17 @@ def with_slots(rows: DataFrame, shard: str = "shard") -> DataFrame:
     end. So no shard and no key has to fit into one task, however many rows it has.
     """
     path = work_path(rows.sparkSession, "shards")
-    rows.drop("slot", "block", "seq", "before").withColumn("seq", F.monotonically_increasing_id()).withColumn(
-        "block", F.shiftright("seq", 16)).write.parquet(path)
+    rows = rows.drop("slot")
+    # Numbered names, so that a caller's columns may be called anything.
+    plain = rows.toDF(*["shard" if c == shard else f"column_{i}" for i, c in enumerate(rows.columns)])
+    plain.withColumn("seq", F.monotonically_increasing_id()).withColumn("block", F.shiftright("seq", 16)).write.parquet(path)
     stored = rows.sparkSession.read.parquet(path)
-    blocks = stored.groupBy(shard, "block").agg(F.count("*").alias("n"))
-    starts = blocks.select(shard, "block", (F.sum("n").over(Window.partitionBy(shard).orderBy("block")) - F.col("n"))
+    blocks = stored.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    starts = blocks.select("shard", "block", (F.sum("n").over(Window.partitionBy("shard").orderBy("block")) - F.col("n"))
                            .alias("before"))
-    in_block = F.row_number().over(Window.partitionBy(shard, "block").orderBy("seq")) - 1
-    return stored.withColumn("slot", in_block.cast("long")).join(starts, [shard, "block"]).withColumn(
-        "slot", F.col("slot") + F.col("before")).drop("seq", "block", "before")
+    in_block = F.row_number().over(Window.partitionBy("shard", "block").orderBy("seq")) - 1
+    return stored.withColumn("slot", in_block.cast("long")).join(starts, ["shard", "block"]).withColumn(
+        "slot", F.col("slot") + F.col("before")).select(*plain.columns, "slot").toDF(*rows.columns, "slot")
 
 
 def sharded_documents(spark: SparkSession, base: str, shards: int = 24) -> DataFrame:

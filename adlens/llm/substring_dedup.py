@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.documents import document_key, with_text
+from adlens.llm.documents import document_key, keeps_columns, with_text
 from adlens.llm.tokens import slices
 from adlens.session import work_path
 from adlens.sources.tables import read_table
@@ -70,6 +70,7 @@ def cut_runs(text: str, spans: list[tuple[int, int]], min_bytes: int) -> str:
     return b"".join([*kept, raw[at:]]).decode()
 
 
+@keeps_columns
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents without repeated passages: same rows and columns, with ``text`` and ``n_chars`` brought up to date.
 

@@ -53,6 +53,22 @@ def test_operators_accept_odd_rows_and_empty_tables(spark, operator):
     assert operator(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("operator", OPERATORS[:4])
+def test_further_columns_come_back_whatever_their_names(spark, operator):
+    names = ["_key", "_new", "_gone", "_lines", "_spans", "_cut", "key", "score", "lang_pred"]
+    docs = documents(spark, [words(i, 30) for i in range(4)]).select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    out = operator(docs)
+    assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_slots_leave_other_columns_alone(spark):
+    rows = spark.range(50).selectExpr("id % 3 AS part", "id AS block", "-id AS seq", "id * 2 AS before", "id AS shard")
+    out = sharding.with_slots(rows, "part")
+    assert out.columns == [*rows.columns, "slot"]
+    assert sorted(map(tuple, out.drop("slot").collect())) == sorted(map(tuple, rows.collect()))
+    assert sorted((r.part, r.slot) for r in out.collect()) == sorted((i % 3, i // 3) for i in range(50))
+
+
 def test_a_passage_stays_in_one_place(spark):
     passage = words(0, 60)
     texts = [f"{words(i, 80)} {passage} {words(i + 50, 70)}" for i in range(1, 5)] + [words(99, 200), None]
