@@ -4,8 +4,8 @@ Each vector starts with the nearest it finds in a few random cells. Then, round
 vector, in both directions, are brought together and compared with each other: a neighbour's neighbour is likely
 a neighbour too. A search walks the graph greedily from the query's own place and expands the nearest vectors it has seen.
 
-The graph compares directions as 8-bit codes, and each vector keeps its own length beside its code, so one very long
-vector costs the others no precision. The vectors found are ranked by the original ones in double precision.
+The graph compares the vectors as they are, with products in double precision: shortened ones can't be told apart where
+many lie close together. Components travel as 32-bit numbers if that changes none of them.
 Equal vectors are one node, so thousands of copies cost no more than one.
 """
 
@@ -28,10 +28,10 @@ CELL = 2048
 CELL_RUNS = 18
 # Descent ends when a round replaces less than this share of all neighbours.
 LEAST_NEW = 0.02
-SEARCH_ROUNDS = 3
+SEARCH_ROUNDS = 7
 EXPANDED = 16
-BEAM = 64
-PAIR = "struct<minus:float,node:long>"
+BEAM = 128
+PAIR = "struct<minus:double,node:long>"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -45,7 +45,17 @@ def lists(rows: np.ndarray, minus: np.ndarray, node: np.ndarray, count: int) ->
     """An array column from entries sorted by row."""
     ends = np.append(0, np.cumsum(np.bincount(rows, minlength=count))).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
-        [pa.array(minus.astype(np.float32)), pa.array(node.astype(np.int64))], ["minus", "node"]))
+        [pa.array(minus.astype(np.float64)), pa.array(node.astype(np.int64))], ["minus", "node"]))
+
+
+def matrix(packed: pa.Array, kind: str) -> np.ndarray:
+    """Packed vectors as the rows of a matrix in double precision."""
+    return np.frombuffer(b"".join(packed.to_pylist()), kind).reshape(len(packed), -1).astype(np.float64)
+
+
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products row by row. A pair has the same one everywhere, to the last digit, which a matrix product can't promise."""
+    return (a * b).sum(1)
 
 
 def merged(column: str, size: int):
@@ -53,18 +63,17 @@ def merged(column: str, size: int):
     return F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))), 1, size)
 
 
-def compare_members(groups: DataFrame, most: int) -> DataFrame:
+def compare_members(groups: DataFrame, most: int, kind: str) -> DataFrame:
     """Compare all members of each group; each gets its ``most`` best that beat what it has: node, found."""
     def run(batches):
         for batch in batches:
             members = batch.column("members")
             ends, values = members.offsets.to_numpy(), members.values
-            node, scale, floor = (values.field(c).to_numpy() for c in ("node", "scale", "floor"))
-            code = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(node), -1).astype(np.float32)
+            node, floor, v = values.field("node").to_numpy(), values.field("floor").to_numpy(), matrix(values.field("v"), kind)
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 if b - a < 2:
                     continue
-                score = code[a:b] @ code[a:b].T * scale[a:b]
+                score = v[a:b] @ v[a:b].T
                 np.fill_diagonal(score, -np.inf)
                 k = min(most, b - a - 1)
                 best = np.argpartition(-score, k - 1, axis=1)[:, :k]
@@ -72,8 +81,9 @@ def compare_members(groups: DataFrame, most: int) -> DataFrame:
                 row, at = np.nonzero(value > floor[a:b, None])
                 some, row = np.unique(row, return_inverse=True)
                 if len(some):
+                    other = a + best[some[row], at]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(node[a:b][some]), lists(row, -value[some[row], at], node[a:b][best[some[row], at]], len(some))],
+                        [pa.array(node[a:b][some]), lists(row, -products(v[a + some[row]], v[other]), node[other], len(some))],
                         ["node", "found"])
 
     def joined(batches):  # few large batches instead of one for each group
@@ -90,25 +100,21 @@ def compare_members(groups: DataFrame, most: int) -> DataFrame:
     return groups.select("members").mapInArrow(joined, f"node long, found array<{PAIR}>")
 
 
-def codes(nodes: DataFrame, width: int, largest: float, bits: int) -> DataFrame:
-    """Each node's direction as an 8-bit code, its length as a share of ``largest``, and its random cells, one for each run."""
-    planes = np.random.default_rng(5).normal(size=(width, CELL_RUNS * bits)) if bits else None
+def packed(nodes: DataFrame, largest: float, kind: str, bits: int) -> DataFrame:
+    """Each node's vector as one binary value of numbers of one ``kind``, and its random cells, one for each run."""
+    # A power of two changes no digit; without it, products of very large or small doubles would leave their range.
+    unit = 1.0 if kind == "f4" else 2.0 ** min(1000, math.frexp(largest)[1])
 
     def run(batches):
         for batch in batches:
-            v = batch.column("v").values.to_numpy().reshape(len(batch), width)
-            most = np.abs(v).max(1, keepdims=True)  # divided out first, so that no square is too large or too small
-            v = v / most
-            norm = np.sqrt((v * v).sum(1, keepdims=True))
-            v, scale = v / norm, (most / largest * norm)[:, 0].astype(np.float32)
-            side = (v @ planes > 0).reshape(len(v), CELL_RUNS, bits) @ (1 << np.arange(bits)) if bits else np.zeros((len(v), CELL_RUNS), int)
+            v = batch.column("v").values.to_numpy().reshape(len(batch), -1)
+            planes = np.random.default_rng(5).normal(size=(v.shape[1], CELL_RUNS * bits))
+            side = (v / np.abs(v).max(1, keepdims=True) @ planes > 0).reshape(len(v), CELL_RUNS, bits) @ (1 << np.arange(bits))
             cells = pa.ListArray.from_arrays(np.arange(len(v) + 1, dtype=np.int32) * CELL_RUNS, pa.array(side.reshape(-1).astype(np.int64)))
-            # Components of up to four times the usual size fit the 8 bits; larger ones are cut off.
-            code = np.clip(np.round(v * 127 * max(1.0, math.sqrt(width) / 4)), -127, 127).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in code], pa.binary()),
-                                              pa.array(scale), cells], ["node", "code", "scale", "cells"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([x.tobytes() for x in (v / unit).astype(kind)], pa.binary()), cells],
+                                             ["node", "v", "cells"])
 
-    return nodes.select("node", "v").mapInArrow(run, "node long, code binary, scale float, cells array<long>")
+    return nodes.select("node", "v").mapInArrow(run, "node long, v binary, cells array<long>")
 
 
 def pools(graph: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -119,53 +125,51 @@ def pools(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     both = edges.select(F.col("node").alias("center"), F.col("other").alias("node")).unionByName(back).distinct() \
         .unionByName(graph.select(F.col("node").alias("center"), "node"))
     floor = graph.select("node", F.when(F.size("near") < NEIGHBOURS, float("-inf")).otherwise(
-        -F.element_at("near", -1)["minus"]).cast("float").alias("floor"))
-    return both.join(vectors.select("node", "code", "scale").join(floor, "node"), "node").groupBy("center").agg(
-        F.collect_list(F.struct("node", "code", "scale", "floor")).alias("members"))
+        -F.element_at("near", -1)["minus"]).alias("floor"))
+    return both.join(vectors.select("node", "v").join(floor, "node"), "node").groupBy("center").agg(
+        F.collect_list(F.struct("node", "v", "floor")).alias("members"))
 
 
-def build_graph(vectors: DataFrame, least_new: float = LEAST_NEW) -> DataFrame:
-    """Each node's nearest nodes found by NN-descent: node, near. ``vectors`` is a stored table of node, code, scale, cells."""
-    placed = vectors.select("node", "code", "scale", F.posexplode("cells").alias("run", "cell"))
+def build_graph(vectors: DataFrame, kind: str, least_new: float = LEAST_NEW) -> DataFrame:
+    """Each node's nearest nodes found by NN-descent: node, near. ``vectors`` is a stored table of node, v, cells."""
+    placed = vectors.select("node", "v", F.posexplode("cells").alias("run", "cell"))
     sizes = placed.groupBy("run", "cell").agg(F.count("*").alias("size"))
     # A crowded cell is dealt out at random; the rounds that follow bring together what this parts.
     part = F.pmod(F.xxhash64("node", "run"), F.ceil(F.col("size") / CELL))
     cells = placed.join(sizes, ["run", "cell"]).groupBy("run", "cell", part.alias("part")).agg(
-        F.collect_list(F.struct("node", "code", "scale", F.lit(float("-inf")).cast("float").alias("floor"))).alias("members"))
-    found = compare_members(cells, NEIGHBOURS // 3)
+        F.collect_list(F.struct("node", "v", F.lit(float("-inf")).alias("floor"))).alias("members"))
+    found = compare_members(cells, NEIGHBOURS // 3, kind)
     empty = vectors.select("node", F.array().cast(f"array<{PAIR}>").alias("found"))
     graph = stored(found.unionByName(empty).groupBy("node").agg(merged("found", NEIGHBOURS).alias("near")), "graph")
     # New neighbours are counted on a sample of about 16,000 nodes, or on all if there are fewer.
     counted = F.pmod("node", F.lit(max(1, vectors.count() >> 14))) == 0
     ids, new = F.transform("near", lambda x: x["node"]), 1.0
     while new > least_new:
-        better = compare_members(pools(graph, vectors), NEIGHBOURS // 3).withColumn("old", F.lit(None).cast("array<long>"))
+        better = compare_members(pools(graph, vectors), NEIGHBOURS // 3, kind).withColumn("old", F.lit(None).cast("array<long>"))
         before = graph.select("node", F.col("near").alias("found"), F.when(counted, ids).alias("old"))
         graph = stored(better.unionByName(before).groupBy("node").agg(merged("found", NEIGHBOURS).alias("near"), F.max("old").alias("old")), "graph")
         new = graph.where("old IS NOT NULL").agg(F.sum(F.size(F.array_except(ids, "old"))) / F.sum(F.size("near"))).first()[0] or 0
     return graph
 
 
-def walk(starts: DataFrame, graph_pools: DataFrame, rounds: int = SEARCH_ROUNDS) -> DataFrame:
-    """Greedy search from the nodes in ``starts`` (query, code): query, beam (the best nodes seen, nearest first)."""
+def walk(starts: DataFrame, graph_pools: DataFrame, kind: str, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+    """Greedy search from the nodes in ``starts`` (query, q): query, beam (the best nodes seen, nearest first)."""
     def run(batches):
         for batch in batches:
             members = batch.column("members")
             ends, values = members.offsets.to_numpy(), members.values
             row = np.repeat(np.arange(len(batch)), np.diff(ends))
-            code = np.frombuffer(b"".join(values.field("code").to_pylist()), np.int8).reshape(len(row), -1).astype(np.float32)
-            query = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.int8).reshape(len(batch), -1).astype(np.float32)
-            score = np.einsum("ij,ij->i", code, query[row]) * values.field("scale").to_numpy()
+            score = products(matrix(values.field("v"), kind), matrix(batch.column("q"), kind)[row])
             yield pa.RecordBatch.from_arrays([batch.column("query"), lists(row, -score, values.field("node").to_numpy(), len(batch))],
                                              ["query", "found"])
 
-    state = starts.select("query", "code", F.array().cast(f"array<{PAIR}>").alias("beam"), F.array().cast("array<long>").alias("done"),
+    state = starts.select("query", "q", F.array().cast(f"array<{PAIR}>").alias("beam"), F.array().cast("array<long>").alias("done"),
                           F.array("query").alias("next"))
     for _ in range(rounds + 1):
-        seen = state.select("query", "code", F.explode("next").alias("center")).join(graph_pools, "center").select(
-            "query", "code", "members").mapInArrow(run, f"query long, found array<{PAIR}>")
+        seen = state.select("query", "q", F.explode("next").alias("center")).join(graph_pools, "center").select(
+            "query", "q", "members").mapInArrow(run, f"query long, found array<{PAIR}>")
         beams = seen.unionByName(state.select("query", F.col("beam").alias("found"))).groupBy("query").agg(merged("found", BEAM).alias("beam"))
-        done = state.select("query", "code", F.concat("done", "next").alias("done"))
+        done = state.select("query", "q", F.concat("done", "next").alias("done"))
         state = stored(beams.join(done, "query").withColumn("next", F.slice(F.array_except(
             F.transform("beam", lambda x: x["node"]), "done"), 1, EXPANDED)), "search")
     return state.select("query", "beam")
@@ -178,7 +182,8 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     once, with its smallest vector. Fewer than ``k`` others: all of them.
     """
     spark = vectors.sparkSession
-    width, largest = vectors.agg(F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))).first()
+    width, largest, long = vectors.agg(F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs))), F.max(
+        F.exists("v", lambda x: x.cast("float").cast("double") != x))).first()
     if not largest:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = stored(vectors.where(F.exists("v", lambda x: x != 0)).groupBy("vec_id").agg(F.min("v").alias("v")).withColumn(
@@ -188,10 +193,11 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     nodes = stored(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).groupBy("node").agg(
         F.min("v").alias("v"), F.sort_array(F.collect_list("vec_id")).alias("ids")), "nodes")
     count = nodes.count()
-    coded = stored(codes(nodes, width, largest, max(0, math.ceil(math.log2(max(1, count / CELL))))), "codes")
-    graph_pools = stored(pools(build_graph(coded), coded), "pools")
+    kind = "f8" if long else "f4"
+    whole = stored(packed(nodes, largest, kind, max(0, math.ceil(math.log2(max(1, count / CELL))))), "packed")
+    graph_pools = stored(pools(build_graph(whole, kind), whole), "pools")
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "node", F.col("v").alias("q"))
-    beams = walk(queries.select("node").distinct().join(coded, "node").select(F.col("node").alias("query"), "code"), graph_pools)
+    beams = walk(queries.select("node").distinct().join(whole, "node").select(F.col("node").alias("query"), F.col("v").alias("q")), graph_pools, kind)
 
     def run(batches):
         for batch in batches:

@@ -225,3 +225,14 @@ def test_a_very_long_vector_does_not_hide_the_others(spark, monkeypatch):
     score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-score, 1)[:, :10]) for i in row}
     assert len(found & want) >= 0.9 * len(want)
+
+
+def test_the_nearest_are_found_among_near_copies(spark):
+    rng = np.random.default_rng(8)
+    v = rng.normal(size=(4, 16))[rng.integers(0, 4, 2000)] + 0.001 * rng.normal(size=(2000, 16))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, v array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbour_graph.nearest(vectors, F.col("vec_id") % 20 == 0, 10).collect()}
+    score = v[::20] @ v.T
+    score[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-score, 1)[:, :10]) for i in row}
+    assert len(found & want) >= 0.95 * len(want)
