@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from adlens.llm.documents import keeps_columns
 from adlens.llm.tokens import slices
+from adlens.session import work_path
+from adlens.sinks.writers import materialize
 from adlens.sources.tables import read_table
 
 WINDOW = 96
@@ -180,15 +182,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return with_language(docs, learned(docs.where("NOT held_out"))).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def least_score(docs: DataFrame, model: dict) -> float:
-    """The score under which a text is in none of the model's languages, from labelled texts it has not learned from.
+def least_score(found: DataFrame, languages: int) -> float:
+    """The score under which a text is in none of the ``languages``, from all labelled texts in ``found`` (lang, lang_pred, score).
 
     An undecided network still gives its best language one part in as many as there are. The limit lies a quarter of
-    the way from there to the lowest score of the labelled texts, as rarer texts than those in the sample may score lower.
+    the way from there to the lowest score of the labelled texts, as texts without a label may score lower.
     """
-    chance = 1 / len(model["names"])
-    lowest = min((score for _, score in predict(labelled_sample(docs)[0], model)), default=chance)
-    return chance + max(0.0, lowest - chance) / 4 - 1e-6
+    chance = 1 / languages
+    lowest = found.where((F.col("lang_pred") != UNKNOWN) & F.col("lang").isNotNull()).agg(F.min("score")).first()[0]
+    return chance + max(0.0, (lowest or chance) - chance) / 4 - 1e-6
 
 
 @keeps_columns
@@ -200,6 +202,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = learned(docs.where(~held_out())) or learned(docs)
     if not model:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = with_language(docs, model)
-    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(docs.where(held_out()), model))
+    # Stored, so that no text is read by the network twice.
+    found = materialize(with_language(docs, model), work_path(docs.sparkSession, "languages"))
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score(found.where(held_out()), len(model["names"])))
     return found.where(known).select(*docs.columns)

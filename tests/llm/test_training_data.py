@@ -236,3 +236,9 @@ def test_the_nearest_are_found_among_near_copies(spark):
     score[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
     want = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-score, 1)[:, :10]) for i in row}
     assert len(found & want) >= 0.95 * len(want)
+
+
+def test_the_lowest_score_of_all_labelled_texts_sets_the_limit(spark):
+    found = spark.range(2000).selectExpr("'en' AS lang", "'en' AS lang_pred", "IF(id = 1234, 0.54, 0.9) AS score").unionByName(
+        spark.createDataFrame([(None, "en", 0.5), ("en", "und", 0.0)], "lang string, lang_pred string, score double"))
+    assert language_id.least_score(found, 2) == pytest.approx(0.51, abs=1e-5)
