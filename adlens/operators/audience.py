@@ -9,6 +9,8 @@ from adlens.functions.ids import NO_ID_USER, primary_user_id
 from adlens.operators.clicks import CLICKS, IMPRESSIONS
 from adlens.operators.identity import first_id
 from adlens.operators.joins import bounded_broadcast
+from adlens.session import work_path
+from adlens.sinks.writers import materialize
 
 
 def clickers(log: DataFrame) -> DataFrame:
@@ -25,15 +27,18 @@ def most_clicked_advertiser(clicked: DataFrame) -> int | None:
 def lookalikes(profiles: DataFrame, audience: DataFrame) -> DataFrame:
     """Every user outside the audience with the cosine of the user's profile and the audience's summed one: user_id, score.
 
-    ``profiles`` holds (user_id, tag, weight) and is read twice, so it should be a stored table. ``audience`` holds distinct
-    user_ids. A user without a tag in common scores 0.
+    ``profiles`` holds (user_id, tag, weight), ``audience`` user_ids. A user without a tag in common scores 0.
     """
-    profiles = profiles.where(F.col("user_id") != NO_ID_USER)
-    model = profiles.join(audience, "user_id", "left_semi").groupBy("tag").agg(F.sum("weight").alias("wanted"))
+    spark = profiles.sparkSession
+    members = materialize(audience.select("user_id").distinct().withColumn("member", F.lit(True)), work_path(spark, "audience"))
+    # Profiles meet the audience once, on their way to storage, and are not shuffled for it unless it is large.
+    marked = materialize(profiles.where(F.col("user_id") != NO_ID_USER).join(bounded_broadcast(members), "user_id", "left"),
+                         work_path(spark, "profiles"))
+    model = materialize(marked.where("member").groupBy("tag").agg(F.sum("weight").alias("wanted")), work_path(spark, "wanted"))
     square = lambda c: F.sum(F.col(c).cast("double") * F.col(c))
     length = F.sqrt(F.lit(model.agg(square("wanted")).first()[0] or 0.0))
     # One row a tag: small enough to send to every task as a rule, joined by a shuffle otherwise.
-    scored = profiles.join(audience, "user_id", "left_anti").join(bounded_broadcast(model), "tag", "left").groupBy("user_id").agg(
+    scored = marked.where("member IS NULL").join(bounded_broadcast(model), "tag", "left").groupBy("user_id").agg(
         F.sum(F.col("weight").cast("double") * F.coalesce("wanted", F.lit(0))).alias("dot"), F.sqrt(square("weight")).alias("own"))
     return scored.select("user_id", F.when(F.col("dot") > 0, F.col("dot") / F.col("own") / length).otherwise(0.0).alias("score"))
 

@@ -32,9 +32,9 @@ def audience_lookalikes(spark: SparkSession, base: str, advertiser: int | None =
 
     Without an ``advertiser`` it is the one that most users clicked.
     """
-    clicked = audience.clickers(read_log(spark, base))
+    clicked = materialize(audience.clickers(read_log(spark, base)), work_path(spark, "clickers"))
     chosen = audience.most_clicked_advertiser(clicked) if advertiser is None else advertiser
-    scored = audience.lookalikes(stored_profiles(spark, base), clicked.where(F.col("advertisersid") == F.lit(chosen)).select("user_id"))
+    scored = audience.lookalikes(user_tag_profiles(spark, base), clicked.where(F.col("advertisersid") == F.lit(chosen)).select("user_id"))
     rows = scored.select(F.lit(chosen).cast("int").alias("advertisersid"), "user_id", "score")
     return rows.where(F.lit(chosen is not None))
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import geohash_centre
-from adlens.operators import clicks, geocode, identity, segments
+from adlens.operators import audience, clicks, geocode, identity, segments
 from adlens.plans import campaigns, geo, nightly, tagging
 from adlens.plans.identity import components_of_log, identity_edges
 from adlens.sources.tables import read_log, read_table
@@ -222,3 +222,15 @@ def test_segments_part_users_with_unlike_tags(spark):
     described = {r.segment_users: r.segment_tags[0] for r in segments.describe_segments(assigned).collect()}
     assert described == {40: "golf", 20: "chess"}
     assert segments.assign_segments(spark.createDataFrame([], "user_id string, tag string, weight long"), 2).count() == 0
+
+
+def test_profiles_are_not_shuffled_to_meet_a_small_audience(spark):
+    profiles = spark.createDataFrame([("a", "x", 3), ("b", "x", 2), ("b", "y", 1), ("c", "z", 5)], "user_id string, tag string, weight long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the log were too large for a guess at the audience's size
+    try:
+        scored = audience.lookalikes(profiles, spark.createDataFrame([("a",), ("a",)], "user_id string"))
+        assert {r.user_id: r.score for r in scored.collect()} == pytest.approx({"b": 2 / math.sqrt(5), "c": 0.0})
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
