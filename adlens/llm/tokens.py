@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from adlens.llm.bpe import ByteBPE
 from adlens.sources.tables import read_table
 
-SLICE_BYTES = 4 << 20
-MEMO_WORDS = 600_000
+SLICE_BYTES = 1 << 20
+MEMO_WORDS = 200_000
+LOOK_UP_WORDS = 10_000
 LATIN = re.compile("[a-zß-öø-ÿ]+")
 # Kinds of bytes: ASCII letters, the white space that texts mostly have, and marks that no letter before them joins.
 OTHER, UPPER, LOWER, SPACE, MARK = range(5)
@@ -35,7 +36,7 @@ class LibraryWords:
 
     Such a vocabulary never joins characters across white space, nor a letter and a mark after it, so the ids of a text
     are those of its words in turn. Words are told apart and counted out in Arrow and numpy; Python sees each distinct
-    word of a call once, and the library each word that the memo lacks.
+    word of a call once, and the library each word that the memo lacks. The memo gets the words that a call has twice.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -81,11 +82,12 @@ class LibraryWords:
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[~space]))
         return words, np.searchsorted(starts, ends)
 
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of words to the memo.
+    def _look_up(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words by the library.
 
         Lower-case Latin words go 256 to a call. The last id of each closes it, which shows where the next begins.
         """
+        found = {}
         latin = [w for w in words if LATIN.fullmatch(w)] if self.closing.any() else []
         groups = [latin[i: i + 256] for i in range(0, len(latin), 256)]
         for group, e in zip(groups, self.bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
@@ -93,10 +95,11 @@ class LibraryWords:
             ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
             if len(ends) == len(group):
                 data = ids.tobytes()
-                self.memo.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
-        rest = [w for w in words if w not in self.memo]
-        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
+                found.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+        rest = [w for w in words if w not in found]
+        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            found[w] = np.array(e.ids, "<u4").tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, as little-endian 32-bit integers."""
@@ -105,12 +108,15 @@ class LibraryWords:
         words, ends = self._words(texts)
         coded = words.dictionary_encode()
         distinct, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        missing = [w for w in distinct if w not in self.memo]
-        if len(self.memo) + len(missing) > MEMO_WORDS:
+        missing, new = [w for w in distinct if w not in self.memo], {}
+        for i in range(0, len(missing), LOOK_UP_WORDS):
+            new |= self._look_up(missing[i: i + LOOK_UP_WORDS])
+        known = [new[w] if w in new else self.memo[w] for w in distinct]
+        # Most distinct words are rare; they would fill the memory of every worker and hardly be asked for again.
+        again = {w: new[w] for w, n in zip(distinct, np.bincount(at, minlength=len(distinct)).tolist()) if n > 1 and w in new}
+        if len(self.memo) + len(again) > MEMO_WORDS:
             self.memo = {w: self.memo[w] for w in distinct if w in self.memo}
-        for i in range(0, len(missing), 50_000):
-            self._learn(missing[i: i + 50_000])
-        known = [self.memo[w] for w in distinct]
+        self.memo |= again
         size = np.fromiter(map(len, known), np.int64, len(known)) // 4
         first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(known), "<u4")
         sizes = size[at]
@@ -129,13 +135,18 @@ def vocabulary(kind: type, tokenizer_json: str):
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Record batches cut so that each holds a few MB of text, or one longer text."""
+    """Record batches cut so that each holds about a MB of text, or one longer text.
+
+    Arrow keeps what it frees for later use, in each Python process. It gives that back after every slice, so that a
+    worker holds little more than its vocabulary and one batch.
+    """
     for batch in batches:
         size = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(column)]) // SLICE_BYTES
         starts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(size)]
         for a, b in zip(starts, starts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -121,6 +122,16 @@ def test_word_ids_equal_the_library_with_a_small_memo(monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_workers_hold_no_rare_words_and_little_text_at_once():
+    ours = tokens.LibraryWords(tokens.tokenizer_text("word_bpe_49k.json"))
+    ours.encode(["often " + " ".join(f"rare{i}" for i in range(5000)), "Often seldom"])
+    assert "often" in ours.memo and "seldom" not in ours.memo and len(ours.memo) < 100
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 100_000, None] * 50})
+    parts = list(tokens.slices([batch]))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert max(sum(len(t or "") for t in p.column("text").to_pylist()) for p in parts) < 1_200_000
+
+
 def test_token_files_give_back_all_documents(spark, tmp_path):
     texts = [words(i, i * 3) for i in range(40)] + [None, "", "Ünï 中 12!"]
     vocabulary = tokens.tokenizer_text("word_bpe_49k.json")
